@@ -7,7 +7,7 @@ a JSON null (a VARIANT null).
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Flat payload entry: the key and its typed value.
@@ -19,6 +19,16 @@ def parse(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
+def with_parsed(df: DataFrame, text: str, name: str) -> DataFrame:
+    """Adds ``name``: the VARIANT parse of column ``text``, computed once.
+
+    The parse runs inside a one-element generator so that filters on values
+    derived from it stay above it; pushed below a plain projection, a filter
+    would repeat the parse once per reference.
+    """
+    return df.select("*", F.inline(F.array(F.struct(parse(F.col(text)).alias(name)))))
+
+
 def get(v: Column, path: str, type_: str | None = None) -> Column:
     """Field of a VARIANT; SQL NULL when the path is absent or the cast fails."""
     if type_ is None:
@@ -70,14 +80,18 @@ def nonempty_object_text(v: Column) -> Column:
 def last_wins(entries: Column) -> Column:
     """Drop earlier duplicates of a key from an entry array; the last one wins.
 
-    Sorting on (key, -position) brings each key's last entry first; a filter
-    then keeps the first entry of every key. This costs n log n per row and
-    needs no session setting for duplicate map keys.
+    Payloads rarely repeat a key, so the array passes as it is when its keys
+    are distinct; otherwise an element is kept only when no later element has
+    its key. ``entries`` should be a column reference: the lambdas read it
+    per element.
     """
-    tagged = F.transform(entries, lambda e, i: F.struct(e["key"].alias("k"), (-i).alias("p")))
-    ordered = F.array_sort(tagged)
-    firsts = F.filter(ordered, lambda x, i: (i == 0) | (x["k"] != F.get(ordered, i - 1)["k"]))
-    return F.transform(firsts, lambda x: F.get(entries, -x["p"]))
+    keys = F.transform(entries, lambda e: e["key"])
+    distinct = F.size(F.array_distinct(keys)) == F.size(entries)
+    later = F.filter(
+        entries,
+        lambda x, i: ~F.exists(F.slice(entries, i + 2, F.size(entries) + 1), lambda y: y["key"] == x["key"]),
+    )
+    return F.when(distinct, entries).otherwise(later)
 
 
 def entries_to_json(entries: Column) -> Column:

@@ -34,12 +34,16 @@ class ScanOps:
     prev:        value of the row just before (NULL on a key's first row)
     total:       running sum up to and including the row, NULL while every
                  summed value is NULL (SQL SUM semantics)
+    peak_before: greatest value over the rows strictly before the row
+    following:   value of the row just after (NULL on a key's last row)
     """
 
     fill: dict[str, Column] = field(default_factory=dict)
     fill_before: dict[str, Column] = field(default_factory=dict)
     prev: dict[str, Column] = field(default_factory=dict)
     total: dict[str, Column] = field(default_factory=dict)
+    peak_before: dict[str, Column] = field(default_factory=dict)
+    following: dict[str, Column] = field(default_factory=dict)
 
 
 class OrderedScan:
@@ -90,7 +94,7 @@ class OrderedScan:
         """Add the output columns of ``ops`` to ``df``."""
         staged: dict[str, str] = {}
         inputs = []
-        for group in (ops.fill, ops.fill_before, ops.prev, ops.total):
+        for group in (ops.fill, ops.fill_before, ops.prev, ops.total, ops.peak_before, ops.following):
             for out, col in group.items():
                 name = f"__in_{out}"
                 staged[out] = name
@@ -107,12 +111,19 @@ class OrderedScan:
             local.append(F.lag(staged[out]).over(self._w()).alias(f"__loc_{out}"))
         for out in ops.total:
             local.append(F.sum(staged[out]).over(self._w_total()).alias(f"__loc_{out}"))
+        for out in ops.peak_before:
+            local.append(F.max(staged[out]).over(self._w_before()).alias(f"__loc_{out}"))
+        for out in ops.following:
+            local.append(F.lead(staged[out]).over(self._w()).alias(f"__loc_{out}"))
         if ops.prev:
             local.append(first.alias("__first"))
+        if ops.following:
+            local.append(F.lead(F.lit(True)).over(self._w()).isNull().alias("__last"))
         with_local = base.select("*", *local)
 
         if not self.chunk_col:
-            outs = [F.col(f"__loc_{o}").alias(o) for g in (ops.fill, ops.fill_before, ops.prev, ops.total) for o in g]
+            groups = (ops.fill, ops.fill_before, ops.prev, ops.total, ops.peak_before, ops.following)
+            outs = [F.col(f"__loc_{o}").alias(o) for g in groups for o in g]
             return with_local.select(*df.columns, *outs)
 
         order_struct = F.struct(*[F.col(c) for c in self.order])
@@ -125,6 +136,11 @@ class OrderedScan:
             aggs.append(F.max_by(last_row, order_struct).alias("__sum_prev"))
         for out in ops.total:
             aggs.append(F.sum(staged[out]).alias(f"__sum_{out}"))
+        for out in ops.peak_before:
+            aggs.append(F.max(staged[out]).alias(f"__sum_{out}"))
+        if ops.following:
+            first_row = F.struct(*[F.col(staged[o]).alias(o) for o in ops.following])
+            aggs.append(F.min_by(first_row, order_struct).alias("__sum_following"))
         summary = base.groupBy(*self._part()).agg(*aggs)
 
         w_chunks = Window.partitionBy(*self.keys).orderBy(self.chunk_col)
@@ -136,6 +152,10 @@ class OrderedScan:
             carries.append(F.lag("__sum_prev").over(w_chunks).alias("__car_prev"))
         for out in ops.total:
             carries.append(F.sum(f"__sum_{out}").over(w_earlier).alias(f"__car_{out}"))
+        for out in ops.peak_before:
+            carries.append(F.max(f"__sum_{out}").over(w_earlier).alias(f"__car_{out}"))
+        if ops.following:
+            carries.append(F.lead("__sum_following").over(w_chunks).alias("__car_following"))
         carry = summary.select(*[F.col(k).alias(f"__key_{k}") for k in self._part()], *carries)
 
         cond = [with_local[k].eqNullSafe(carry[f"__key_{k}"]) for k in self._part()]
@@ -156,9 +176,22 @@ class OrderedScan:
                 .cast("long")
                 .alias(out)
             )
+        for out in ops.peak_before:
+            outs.append(F.greatest(F.col(f"__loc_{out}"), F.col(f"__car_{out}")).alias(out))
+        for out in ops.following:
+            outs.append(
+                F.when(F.col("__last"), F.col("__car_following")[out]).otherwise(F.col(f"__loc_{out}")).alias(out)
+            )
         return joined.select(*[with_local[c] for c in df.columns], *outs)
 
 
+def bucket(value: Column, width: float | None) -> Column:
+    """Chunk number of a numeric column: whole multiples of ``width``."""
+    if not width:
+        return F.lit(0).cast("long")
+    return F.floor(value / F.lit(width)).cast("long")
+
+
 def time_chunk(ts: Column, chunk_seconds: int | None) -> Column:
     """Chunk number of a TIMESTAMP: whole multiples of ``chunk_seconds``."""
     if not chunk_seconds:

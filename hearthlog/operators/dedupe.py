@@ -55,12 +55,13 @@ def dedupe_event_table(rows: DataFrame, arrival: list[str]) -> DataFrame:
 def duplicate_conflicts(rows: DataFrame) -> DataFrame:
     """Keys that arrive more than once, and whether the copies disagree.
 
-    Payloads are compared as parsed JSON: the text is normalised by sorting
-    object keys (``to_json`` of a map orders by insertion, so the map is
-    rebuilt with sorted keys) before counting distinct values.
+    Payloads are compared as parsed JSON: each is normalised to its entries
+    sorted by key, with values as canonical JSON, before counting distinct
+    values.
     """
+    entries = F.map_entries(F.from_json("data_json", "map<string,variant>"))
     canon = F.to_json(
-        F.map_from_entries(F.array_sort(F.map_entries(F.from_json("data_json", "map<string,variant>"))))
+        F.array_sort(F.transform(entries, lambda e: F.struct(e["key"].alias("k"), F.to_json(e["value"]).alias("v"))))
     )
     grouped = rows.withColumn("_canon", F.coalesce(canon, F.col("data_json"))).groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("copies"),

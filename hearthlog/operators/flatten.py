@@ -35,9 +35,8 @@ def _json_null() -> Column:
 
 
 def flat_entries(event: Column, data_v: Column, error_v: Column, profile: Profile = DEFAULT_PROFILE) -> Column:
-    """Flat payload of an envelope as ``array<struct<key, value VARIANT>>``.
-
-    NULL means the envelope is rejected.
+    """Flat payload of an envelope as ``array<struct<key, value VARIANT>>``,
+    before duplicate keys are resolved. NULL means the envelope is rejected.
     """
     ek = error_key(error_v)
     empty = F.array().cast(J.ENTRY_TYPE)
@@ -72,12 +71,20 @@ def flat_entries(event: Column, data_v: Column, error_v: Column, profile: Profil
         .when(event.isin("CONNECTED", "DISCONNECTED"), connection)
         .when(has_items, _items(data_v, "$.items"))
     )
-    return J.last_wins(entries)
+    return entries
 
 
 def with_entries(env: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
-    """Adds ``entries`` (NULL for rejected envelopes) to an envelope frame."""
-    return env.withColumn("entries", flat_entries(F.col("event"), F.col("data_v"), F.col("error_v"), profile))
+    """Adds ``entries`` (NULL for rejected envelopes) to an envelope frame.
+
+    The rule chain is computed once, inside a one-element generator. A filter
+    on ``entries`` (such as dropping rejected envelopes) then stays above the
+    generator; pushed below a plain projection it would copy the whole chain
+    into the filter condition once per reference.
+    """
+    raw = flat_entries(F.col("event"), F.col("data_v"), F.col("error_v"), profile)
+    staged = env.select("*", F.inline(F.array(F.struct(raw.alias("_raw_entries")))))
+    return staged.withColumn("entries", J.last_wins(F.col("_raw_entries"))).drop("_raw_entries")
 
 
 def flatten_payload(env: DataFrame, id_col: str = "line_id", profile: Profile = DEFAULT_PROFILE) -> DataFrame:

@@ -40,15 +40,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     text, ``timestamp`` a number and ``appliance_id`` text or null. Empty
     lines and lines whose timestamp is null are marked, to be skipped.
     """
-    v = J.parse(F.col("line"))
-    keys = J.top_keys(v)
     allowed = F.array(*[F.lit(k) for k in ENVELOPE_KEYS])
-    shape_ok = (
-        keys.isNotNull()
-        & (F.size(F.array_except(keys, allowed)) == 0)
-        & F.array_contains(keys, "event")
-        & F.array_contains(keys, "timestamp")
-    )
     ts_v = J.get(F.col("_v"), "$.timestamp")
     ev_v = J.get(F.col("_v"), "$.event")
     id_v = J.get(F.col("_v"), "$.appliance_id")
@@ -64,7 +56,15 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(~F.coalesce(types_ok, F.lit(False)), F.lit(UNPARSABLE))
         .otherwise(F.lit(VALID))
     )
-    staged = lines.select("line_id", "file_name", "line_no", "line", v.alias("_v"), shape_ok.alias("_shape_ok"))
+    parsed = J.with_parsed(lines.select("line_id", "file_name", "line_no", "line"), "line", "_v")
+    keys = J.top_keys(F.col("_v"))
+    shape_ok = (
+        keys.isNotNull()
+        & (F.size(F.array_except(keys, allowed)) == 0)
+        & F.array_contains(keys, "event")
+        & F.array_contains(keys, "timestamp")
+    )
+    staged = parsed.select("*", shape_ok.alias("_shape_ok"))
     data_v = J.get(F.col("_v"), "$.data")
     error_v = J.get(F.col("_v"), "$.error")
     return staged.select(

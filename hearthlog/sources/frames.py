@@ -51,8 +51,7 @@ def parse_frames(chunks: DataFrame) -> DataFrame:
         F.substring(data_line, 6, 1 << 30).alias("_data_text"),
     )
     has_data = F.col("_data_text").isNotNull() & (F.length("_data_text") > 0)
-    parsed = F.when(has_data, J.parse(F.col("_data_text")))
-    staged = staged.withColumn("_data_raw", parsed)
+    staged = J.with_parsed(staged, "_data_text", "_data_raw")
     status = (
         F.when(F.col("event").isNull(), F.lit("no_event"))
         .when(has_data & F.col("_data_raw").isNull(), F.lit("unparsable"))

@@ -12,9 +12,8 @@ APPLIANCE_TYPE = "array<struct<haId:string,type:string>>"
 
 def parse_listings(listings: DataFrame) -> DataFrame:
     """Every listing with a status: usable, error_answer or unparsable."""
-    v = J.parse(F.col("body"))
-    keys = J.top_keys(v)
-    staged = listings.select("*", v.alias("_v"), keys.alias("_keys"))
+    parsed = J.with_parsed(listings, "body", "_v")
+    staged = parsed.select("*", J.top_keys(F.col("_v")).alias("_keys"))
     apps = J.get(F.col("_v"), "$.data.homeappliances", APPLIANCE_TYPE)
     one_key = F.col("_keys").isNotNull() & (F.size("_keys") == 1)
     status = (

@@ -18,9 +18,8 @@ def parse_bodies(responses: DataFrame) -> DataFrame:
     A body is valid when it is a JSON object with exactly one top-level key,
     ``data`` or ``error``. ``data_v`` and ``error_v`` hold that value.
     """
-    v = J.parse(F.col("body"))
-    keys = J.top_keys(v)
-    staged = responses.select("*", v.alias("_v"), keys.alias("_keys"))
+    parsed = J.with_parsed(responses, "body", "_v")
+    staged = parsed.select("*", J.top_keys(F.col("_v")).alias("_keys"))
     valid = (
         F.col("_keys").isNotNull()
         & (F.size("_keys") == 1)
