@@ -274,7 +274,7 @@ def feed_health(spark: SparkSession, data_dir: str, as_of: float = 1759104000.0)
 def flagship(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which programs ran on each appliance, and when: sessions of the
     archive merged onto the stored event table."""
-    from hearthlog.plans import store
+    from hearthlog.plans import loads
 
-    return store.merged_sessions(spark, data_dir)
+    return loads.merged_sessions(spark, data_dir)
 
