@@ -229,9 +229,11 @@ class SnapshotTable:
         v = self.versions()
         return v[-1] if v else None
 
-    def publish(self, df: DataFrame) -> int:
-        current = self.current_version()
-        version = 0 if current is None else current + 1
+    def publish(self, df: DataFrame, version: int | None = None) -> int:
+        """Writes ``df`` as a new version (or replaces the given version)."""
+        if version is None:
+            current = self.current_version()
+            version = 0 if current is None else current + 1
         df.write.mode("overwrite").parquet(os.path.join(self.root, f"v={version}"))
         return version
 
@@ -241,6 +243,13 @@ class SnapshotTable:
             raise FileNotFoundError(f"no committed snapshot under {self.root}")
         return self.spark.read.parquet(os.path.join(self.root, f"v={version}"))
 
+    def read_before(self, version: int) -> DataFrame | None:
+        """The newest committed snapshot older than ``version``, if any."""
+        older = [v for v in self.versions() if v < version]
+        if not older:
+            return None
+        return self.spark.read.parquet(os.path.join(self.root, f"v={older[-1]}"))
+
 
 SESSION_COLUMNS = ["appliance_id", "session_id", "trigger_time", "start_time", "end_time", "program"]
 
