@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,6 +34,10 @@ EVENT_SCHEMA = T.StructType(
     ]
 )
 EVENT_COLUMNS = [f.name for f in EVENT_SCHEMA.fields]
+# The stored layout adds the partition columns: UTC day and load batch.
+STORED_SCHEMA = T.StructType(
+    [*EVENT_SCHEMA.fields, T.StructField("day", T.StringType()), T.StructField("batch", T.LongType())]
+)
 
 
 def _fs(spark: SparkSession, path: str):
@@ -101,8 +105,6 @@ def read_archive_files(spark: SparkSession, root: str) -> DataFrame:
         F.monotonically_increasing_id().alias("_pos"),
         F.col("value").alias("line"),
     )
-    from pyspark.sql import Window
-
     w = Window.partitionBy("file_name").orderBy("_block", "_pos")
     numbered = raw.select("file_name", "line", F.row_number().over(w).cast("long").alias("line_no"), "_pos")
     return numbered.select(F.col("_pos").alias("line_id"), "file_name", "line_no", "line")
@@ -137,10 +139,16 @@ class EventTable:
     def exists(self) -> bool:
         return path_exists(self.spark, self.path)
 
+    def _scan(self) -> DataFrame:
+        """All stored rows with their partition columns. The schema is given,
+        so a table emptied by a clean load reads as empty instead of failing
+        schema inference."""
+        return self.spark.read.schema(STORED_SCHEMA).option("basePath", self.path).parquet(self.path)
+
     def read(self, before_batch: int | None = None, with_batch: bool = False) -> DataFrame:
         if not self.exists():
             return self.spark.createDataFrame([], EVENT_SCHEMA)
-        df = self.spark.read.option("basePath", self.path).parquet(self.path)
+        df = self._scan()
         if before_batch is not None:
             df = df.where(F.col("batch") < F.lit(before_batch))
         return df.select(*EVENT_COLUMNS, "batch") if with_batch else df.select(*EVENT_COLUMNS)
@@ -162,12 +170,7 @@ class EventTable:
         cand = candidates.select(*EVENT_COLUMNS).withColumn("day", day)
         if not self.exists():
             return cand.drop("day")
-        stored = (
-            self.spark.read.option("basePath", self.path)
-            .parquet(self.path)
-            .where(F.col("batch") < F.lit(batch))
-            .select(*KEY, F.col("day").cast("string").alias("day"))
-        )
+        stored = self._scan().where(F.col("batch") < F.lit(batch)).select(*KEY, "day")
         return cand.join(stored, ["day", *KEY], "left_anti").drop("day")
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
@@ -184,7 +187,7 @@ class EventTable:
     def next_batch(self) -> int:
         if not self.exists():
             return 0
-        got = self.spark.read.option("basePath", self.path).parquet(self.path).agg(F.max("batch")).collect()[0][0]
+        got = self._scan().agg(F.max("batch")).collect()[0][0]
         return 0 if got is None else int(got) + 1
 
 
