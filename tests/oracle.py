@@ -44,7 +44,7 @@ def _norm(value, is_json: bool):
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"
-        return round(value, 4)
+        return float(f"{value:.12g}")
     if isinstance(value, int):
         return value
     if isinstance(value, dict):
