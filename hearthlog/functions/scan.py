@@ -9,9 +9,14 @@ a single busy device (a third of the rows, say) would stall the job.
 per (key, chunk), which spreads a busy key over as many tasks as it has
 chunks. Each chunk then gets a carry from the chunks before it, computed from a
 one-row-per-chunk summary: the last non-null value, the last row, or the sum.
-The summary is small (keys x chunks), so its window per key is cheap, and the
-join back to the rows either broadcasts it (when adaptive execution measures it
-small) or shuffles only the summary side onto the rows' existing partitioning.
+The summary is small (keys x chunks), so its window per key is cheap. Each
+round hash-partitions its rows by (key, chunk) once; the windows and the
+summary both read that one exchange, which Spark reuses, so a chain of rounds
+costs one shuffle of the rows per round and no recomputation. The carry is
+joined back with plain equality on (key, chunk): only the small summary side
+moves (or is broadcast, when adaptive execution measures it small).
+
+Keys must be non-null (callers substitute a surrogate for a nullable key).
 
 With ``chunk_col=None`` the same operations run as plain windows per key; the
 tests use that form as the reference for the chunked one.
@@ -100,6 +105,11 @@ class OrderedScan:
                 staged[out] = name
                 inputs.append(col.alias(name))
         base = df.select("*", *inputs)
+        if self.chunk_col:
+            # One shuffle per round, read by both the windows and the chunk
+            # summary. Spark reuses the exchange, so the rows of earlier rounds
+            # are computed once instead of once per consumer.
+            base = base.repartition(*self._part())
 
         local = []
         first = F.lag(F.lit(True)).over(self._w()).isNull()
@@ -141,6 +151,8 @@ class OrderedScan:
         if ops.following:
             first_row = F.struct(*[F.col(staged[o]).alias(o) for o in ops.following])
             aggs.append(F.min_by(first_row, order_struct).alias("__sum_following"))
+        # The rows are already partitioned by (key, chunk), so the aggregation
+        # needs no shuffle of its own.
         summary = base.groupBy(*self._part()).agg(*aggs)
 
         w_chunks = Window.partitionBy(*self.keys).orderBy(self.chunk_col)
@@ -156,10 +168,8 @@ class OrderedScan:
             carries.append(F.max(f"__sum_{out}").over(w_earlier).alias(f"__car_{out}"))
         if ops.following:
             carries.append(F.lead("__sum_following").over(w_chunks).alias("__car_following"))
-        carry = summary.select(*[F.col(k).alias(f"__key_{k}") for k in self._part()], *carries)
-
-        cond = [with_local[k].eqNullSafe(carry[f"__key_{k}"]) for k in self._part()]
-        joined = with_local.join(carry, cond, "left")
+        carry = summary.select(*self._part(), *carries)
+        joined = with_local.join(carry, self._part(), "left")
 
         outs = []
         for out in list(ops.fill) + list(ops.fill_before):
@@ -182,7 +192,7 @@ class OrderedScan:
             outs.append(
                 F.when(F.col("__last"), F.col("__car_following")[out]).otherwise(F.col(f"__loc_{out}")).alias(out)
             )
-        return joined.select(*[with_local[c] for c in df.columns], *outs)
+        return joined.select(*df.columns, *outs)
 
 
 def bucket(value: Column, width: float | None) -> Column:
