@@ -10,7 +10,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from hearthlog.plans import loads, store
-from hearthlog.sources import archive
+from hearthlog.sources import archive, feeds
 from hearthlog.tables import ARCHIVE_LINES, EVENT_STORE, new_work_dir, read_table
 from tests import plain
 
@@ -116,3 +116,16 @@ def test_jdbc_export_never_duplicates_keys(spark, sf001):
     keys = _keys(table)
     assert first > 0 and second == 0
     assert sum(keys.values()) == len(keys) == stored.count() + first
+
+
+def test_staged_archive_gives_same_rejects_and_rows(spark, sf001):
+    lines = read_table(spark, sf001, ARCHIVE_LINES)
+    staged = loads.stage_archive(lines, os.path.join(new_work_dir(spark, "test-stage"), "staged"))
+    reject_cols = ["source", "source_id", "item", "reason"]
+    direct = feeds.reject_malformed(lines, None, None, None)
+    assert Counter(tuple(r) for r in loads.staged_rejects(staged).select(*reject_cols).collect()) == \
+        Counter(tuple(r) for r in direct.select(*reject_cols).collect())
+    cols = ["appliance_id", "event", "timestamp", "data_json"]
+    assert Counter(tuple(r) for r in loads.staged_candidates(staged).select(*cols).collect()) == \
+        Counter(tuple(r) for r in loads.archive_candidates(lines).select(*cols).collect())
+    assert staged.where(F.col("status") == archive.VALID).count() == archive.archive_envelopes(lines).count()
