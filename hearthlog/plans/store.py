@@ -259,11 +259,7 @@ SESSION_COLUMNS = ["appliance_id", "session_id", "trigger_time", "start_time", "
 
 def session_table_rows(events: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """Session summary with its details as one JSON object per session."""
-    rows = activity.contributing_rows(events, profile)
-    summary = activity.summarize_sessions(rows, profile)
-    details = activity.details_map(activity.details_of(rows))
-    cond = [summary["appliance_id"] == details["appliance_id"], summary["session_id"].eqNullSafe(details["session_id"])]
-    return summary.join(details, cond, "left").select(*[summary[c] for c in SESSION_COLUMNS], details["session_details"])
+    return activity.session_table(events, profile).select(*SESSION_COLUMNS, "session_details")
 
 
 def refresh_sessions(events: DataFrame, sessions: SnapshotTable, profile: Profile = DEFAULT_PROFILE) -> DataFrame:

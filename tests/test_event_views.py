@@ -36,3 +36,20 @@ def test_matches_reference_sql(spark, sf001, name, build, sql, json_cols, profil
     events = read_table(spark, sf001, "event_store")
     n = assert_same(build(events, profile), sf001, sql, json_cols)
     assert n > 0
+
+
+def test_one_pass_session_table_equals_summary_and_details(spark, sf001):
+    events = read_table(spark, sf001, "event_store")
+    rows = activity.contributing_rows(events)
+    summary = activity.summarize_sessions(rows)
+    details = activity.details_map(activity.details_of(rows))
+    cond = [summary["appliance_id"] == details["appliance_id"], summary["session_id"].eqNullSafe(details["session_id"])]
+    cols = ["appliance_id", "session_id", "trigger_time", "start_time", "end_time", "program"]
+    joined = summary.join(details, cond, "left").select(*[summary[c] for c in cols], details["session_details"])
+    one_pass = activity.session_table(events, FINE)
+
+    def bag(df):
+        return sorted(map(tuple, df.select(*cols, "session_details").collect()), key=repr)
+
+    expected = bag(joined)
+    assert expected and bag(one_pass) == expected
