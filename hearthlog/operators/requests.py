@@ -11,10 +11,14 @@ last kept one. It is split into independent pieces at natural resets. A new
 segment starts at an unthrottled request, at an appliance's first request of a
 type, or after a pause of at least the throttle interval since the previous
 request of that type (kept or not); such a request is kept whatever came
-before, so segments fold independently. The segments are hash-partitioned,
-sorted within partitions and folded by a streaming ``mapInPandas`` pass that
-jumps from one kept request to the next with a binary search, holding no more
-than one Arrow batch at a time.
+before, so segments fold independently. Within a segment
+the fold is split further by time chunk: a request can only be the first kept
+one of a chunk if it is among the rows up to the first one a whole interval
+into the chunk, so each chunk first reports, for each such candidate, where a
+fold starting there ends; a walk over that small table gives each chunk the
+last kept time before it; and every chunk then folds on its own. Each pass is
+a sorted ``mapInPandas`` that jumps from one kept request to the next with a
+binary search and holds about one Arrow batch at a time.
 """
 
 from __future__ import annotations
@@ -114,12 +118,139 @@ _FOLD_SCHEMA = T.StructType(
         T.StructField("seq", T.IntegerType()),
         T.StructField("throttled", T.BooleanType()),
         T.StructField("_seg", T.LongType()),
+        T.StructField("_tc", T.LongType()),
+        T.StructField("_carry", T.LongType()),
     ]
 )
+_GROUP = ["appliance_id", "request", "_seg", "_tc"]
+_EXIT_SCHEMA = "appliance_id string, request string, _seg long, _tc long, _k long, _cand long, _exit long"
+_CARRY_SCHEMA = "appliance_id string, request string, _seg long, _tc long, _carry long"
 
 
-def _fold_segments(interval_us: int):
-    """Keeps the requests of each sorted segment that the throttle lets pass."""
+def _complete_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+    """Re-cuts sorted Arrow batches so that no group of ``keys`` is split.
+
+    Only the unfinished last group of a batch is held back, so memory is one
+    batch plus one group.
+    """
+    held = None
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        if held is not None:
+            pdf = pd.concat([held, pdf], ignore_index=True)
+        tail = np.ones(len(pdf), dtype=bool)
+        for k in keys:
+            col = pdf[k].to_numpy()
+            tail &= col == col[-1]
+        # Rows are sorted by the keys, so the last group is a suffix.
+        start = 0 if tail.all() else len(pdf) - int(np.argmin(tail[::-1]))
+        held = pdf.iloc[start:].reset_index(drop=True)
+        if start:
+            yield pdf.iloc[:start].reset_index(drop=True)
+    if held is not None and not held.empty:
+        yield held
+
+
+def _group_starts(pdf: pd.DataFrame, keys: list[str]) -> np.ndarray:
+    """Boolean mask of the first row of each group in a key-sorted frame."""
+    first = np.zeros(len(pdf), dtype=bool)
+    first[0] = True
+    for k in keys:
+        col = pdf[k].to_numpy()
+        first[1:] |= col[1:] != col[:-1]
+    return first
+
+
+def _chunk_exits(interval_us: int, chunk_us: int):
+    """Per time chunk of a segment: for every row that can be the chunk's
+    first kept request, the last request kept when folding from it.
+
+    The first kept row of a chunk is the first row at least ``interval`` after
+    the last kept row before the chunk, which lies before the chunk start; so
+    it is one of the rows up to the first one at least ``interval`` into the
+    chunk (a segment has no pause of ``interval`` or more). The orbits of all
+    candidates of all groups in a frame advance together: times are laid out
+    group after group with a gap wider than any jump, so one binary search
+    over the frame never crosses into the next group.
+    """
+    span = chunk_us + interval_us + 1
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in _complete_groups(batches, _GROUP):
+            first = _group_starts(pdf, _GROUP)
+            gid = np.cumsum(first) - 1
+            starts = np.flatnonzero(first)
+            ends = np.append(starts[1:], len(pdf))
+            tc = pdf["_tc"].to_numpy(dtype=np.int64)
+            ts = pdf["_us"].to_numpy(dtype=np.int64)
+            laid = gid * span + (ts - tc * chunk_us)
+            # Candidates: rows up to the first one an interval into the chunk.
+            limit = gid[starts] * span + interval_us
+            cut = np.searchsorted(laid, limit, side="left")
+            cand_end = np.minimum(ends, cut + 1)
+            rank = np.arange(len(pdf)) - starts[gid]
+            is_cand = np.arange(len(pdf)) < cand_end[gid]
+            idx = np.flatnonzero(is_cand)
+            pos = idx.copy()
+            exits = np.empty(len(idx), dtype=np.int64)
+            live = np.arange(len(idx))
+            while live.size:
+                nxt = np.searchsorted(laid, laid[pos] + interval_us, side="left")
+                fin = nxt >= ends[gid[pos]]
+                exits[live[fin]] = ts[pos[fin]]
+                live, pos = live[~fin], nxt[~fin]
+            out = pdf.iloc[idx][["appliance_id", "request", "_seg", "_tc"]].reset_index(drop=True)
+            out["_k"] = rank[idx].astype(np.int64)
+            out["_cand"] = ts[idx]
+            out["_exit"] = exits
+            yield out
+
+    return run
+
+
+def _chunk_carries(interval_us: int):
+    """Walks each segment's chunks in order over the candidate table: the
+    carry of a chunk is the last kept time before it (NULL for the first).
+
+    Only chunks that continue a segment from an earlier chunk need the walk;
+    the first chunk of a segment has no carry.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seg_key, last = None, None
+        for pdf in _complete_groups(batches, ["appliance_id", "request", "_seg"]):
+            first = _group_starts(pdf, _GROUP)
+            new_seg = _group_starts(pdf, ["appliance_id", "request", "_seg"])
+            starts = np.flatnonzero(first)
+            ends = np.append(starts[1:], len(pdf))
+            cand = pdf["_cand"].to_numpy(dtype=np.int64)
+            exits = pdf["_exit"].to_numpy(dtype=np.int64)
+            apps = pdf["appliance_id"].to_numpy()
+            reqs = pdf["request"].to_numpy()
+            segs = pdf["_seg"].to_numpy()
+            carry = np.full(len(starts), -1, dtype=np.int64)
+            has = np.zeros(len(starts), dtype=bool)
+            for g, (a, b) in enumerate(zip(starts, ends)):
+                key = (apps[a], reqs[a], segs[a])
+                if new_seg[a] and key != seg_key:
+                    seg_key, last = key, None
+                if last is not None:
+                    carry[g], has[g] = last, True
+                j = 0 if last is None else int(np.searchsorted(cand[a:b], last + interval_us, side="left"))
+                if j < b - a:
+                    last = int(exits[a + j])
+            out = pdf.iloc[starts][["appliance_id", "request", "_seg", "_tc"]].reset_index(drop=True)
+            out["_carry"] = pd.array(np.where(has, carry, 0), dtype="Int64")
+            out.loc[~has, "_carry"] = pd.NA
+            yield out
+
+    return run
+
+
+def _fold_chunks(interval_us: int):
+    """Keeps the requests of each sorted (segment, chunk) that the throttle
+    lets pass, starting from the chunk's carry."""
 
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         carry_key = None
@@ -127,8 +258,9 @@ def _fold_segments(interval_us: int):
         for pdf in batches:
             if pdf.empty:
                 continue
-            keys = list(zip(pdf["appliance_id"], pdf["request"], pdf["_seg"]))
+            keys = list(zip(pdf["appliance_id"], pdf["request"], pdf["_seg"], pdf["_tc"]))
             ts = pdf["_us"].to_numpy(dtype=np.int64)
+            entry = pdf["_carry"]
             keep = np.zeros(len(pdf), dtype=bool)
             start = 0
             n = len(pdf)
@@ -138,12 +270,12 @@ def _fold_segments(interval_us: int):
                 while end < n and keys[end] == key:
                     end += 1
                 seg_ts = ts[start:end]
-                if key == carry_key and carry_last is not None:
-                    j = int(np.searchsorted(seg_ts, carry_last + interval_us, side="left"))
+                if key == carry_key:
                     last = carry_last
                 else:
-                    j = 0
-                    last = None
+                    first = entry.iloc[start]
+                    last = None if pd.isna(first) else int(first)
+                j = 0 if last is None else int(np.searchsorted(seg_ts, last + interval_us, side="left"))
                 while j < len(seg_ts):
                     keep[start + j] = True
                     last = int(seg_ts[j])
@@ -158,7 +290,14 @@ def _fold_segments(interval_us: int):
 def throttle(requests: DataFrame, profile: Profile = DEFAULT_PROFILE, chunked: bool = True) -> DataFrame:
     """Kept requests of ``requests`` (appliance_id, request, timestamp, event,
     seq, throttled, and an optional ``_tie`` rank that orders rows of equal
-    timestamp before the event text)."""
+    timestamp before the event text).
+
+    Chunked, the fold of a segment runs in three passes so that one busy
+    appliance spreads over as many tasks as its segment has time chunks:
+    candidate exits per chunk (parallel), the carry into each chunk (a walk
+    over the small candidate table), and the fold of each chunk from its carry
+    (parallel).
+    """
     if "_tie" not in requests.columns:
         requests = requests.withColumn("_tie", F.lit(1))
     rows = requests.select(
@@ -185,11 +324,29 @@ def throttle(requests: DataFrame, profile: Profile = DEFAULT_PROFILE, chunked: b
         "seq",
         "throttled",
         "_seg",
+        F.col("_chunk").alias("_tc"),
     )
-    ordered = staged.repartition("appliance_id", "request", "_seg").sortWithinPartitions(
-        "appliance_id", "request", "_seg", "_us", "_tie", "event"
+    sort_cols = [*_GROUP, "_us", "_tie", "event"]
+    if chunked and size:
+        chunk_us = int(size) * 1_000_000
+        exits = (
+            staged.select(*_GROUP, "_us", "_tie", "event")
+            .repartition(*_GROUP)
+            .sortWithinPartitions(*sort_cols)
+            .mapInPandas(_chunk_exits(interval_us, chunk_us), _EXIT_SCHEMA)
+        )
+        carries = (
+            exits.repartition("appliance_id", "request", "_seg")
+            .sortWithinPartitions(*_GROUP, "_k")
+            .mapInPandas(_chunk_carries(interval_us), _CARRY_SCHEMA)
+        )
+        staged = staged.join(carries, _GROUP, "left")
+    else:
+        staged = staged.withColumn("_carry", F.lit(None).cast("long"))
+    ordered = staged.select(*[f.name for f in _FOLD_SCHEMA.fields]).repartition(*_GROUP).sortWithinPartitions(
+        *sort_cols
     )
-    kept = ordered.mapInPandas(_fold_segments(interval_us), _FOLD_SCHEMA)
+    kept = ordered.mapInPandas(_fold_chunks(interval_us), _FOLD_SCHEMA)
     return kept.select(
         "appliance_id",
         "request",

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-from collections import Counter, defaultdict
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -124,3 +124,20 @@ def test_local_control_needs_boolean_false(spark):
         (0, "active_program", True), (0, "selected_program", True),
         (3000, "active_program", False), (3000, "settings", False),
     ]
+
+
+@pytest.mark.parametrize("chunk", [60, 250, 600, 3600])
+def test_dense_segment_split_over_chunks(spark, chunk):
+    # One made-up appliance reporting every 7 to 13 s for three hours: a single
+    # throttle segment spanning many chunks.
+    offsets, t = [], 0
+    while t < 3 * 3600:
+        offsets.append(t)
+        t += 7 + (t * 7919) % 7
+    rows = [(WASHER, "NOTIFY", BASE + t, {PROGRESS: t % 100}) for t in offsets]
+    triggers = requests.derive_triggers(events(spark, rows), P)
+    expected = fold([(WASHER, "status", (BASE + t) * 1_000_000, 1, "NOTIFY", True) for t in offsets])
+    got = Counter((r.appliance_id, r.request, micros(r.timestamp), r.event)
+                  for r in requests.throttle(triggers, Profile(scan_chunk_s=chunk)).collect())
+    assert got == expected
+    assert sum(expected.values()) >= 30
