@@ -2,7 +2,7 @@
 
 import pytest
 
-from hearthlog.operators import activity, alerts, payload
+from hearthlog.operators import activity, alerts, health, payload
 from hearthlog.profile import Profile
 from hearthlog.tables import read_table
 from tests.oracle import assert_same
@@ -53,3 +53,18 @@ def test_one_pass_session_table_equals_summary_and_details(spark, sf001):
 
     expected = bag(joined)
     assert expected and bag(one_pass) == expected
+
+
+@pytest.mark.parametrize("name,build,sql,json_cols", CASES, ids=[c[0] for c in CASES])
+def test_matches_reference_sql_on_odd_rows(spark, odd, name, build, sql, json_cols):
+    events = read_table(spark, odd, "event_store")
+    assert_same(build(events, FINE), odd, sql, json_cols)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_feed_health_matches_reference_sql(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    frames = read_table(spark, data_dir, "stream_frames")
+    answers = read_table(spark, data_dir, "api_responses")
+    assert_same(health.feed_silences(frames, FINE), data_dir, health.FEED_SILENCES_SQL)
+    assert_same(health.late_arrival_report(frames, answers), data_dir, health.LATE_ARRIVAL_REPORT_SQL)
