@@ -8,8 +8,9 @@ on the full sets, so the result has no false link.
 
 A group of copies never turns into all its pairs. Texts with the same set are one
 class from the start. Every class of a band's bucket is first compared with the
-bucket's smallest class only. Most buckets are then joined up; in the others,
-only classes that are still apart are compared with each other.
+bucket's smallest class only. Most buckets are then joined up. Classes that are
+still apart from a similar one are matched by their rarest shingles: two sets that
+overlap enough must share one among the first few in any common order.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthlog.llm.columns import unused
@@ -125,13 +126,42 @@ def _confirm(size: int, percent: int):
     return work
 
 
+def _texts(nodes: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
+    """(node, text) of a document of each class asked for."""
+    asked = staged(nodes.join(classes.select("node", "row_key"), "node"), "asked")
+    return staged(docs.select(row_key(docs).alias("row_key"), "text").join(asked, "row_key").select("node", "text").dropDuplicates(["node"]), "texts")
+
+
+def _shingles(size: int):
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = byte_table(BLANKS)
+        for batch in batches:
+            for node, shingles in zip(batch.column("node"), shingle_sets(batch.column("text"), table, size)):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(shingles), node.as_py())), pa.array(shingles.view(np.int64))], ["node", "shingle"])
+
+    return work
+
+
+def _rare_matches(nodes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of different roots among nodes (node, root, size, bits) that
+    share one of their rarest shingles. A set of n needs only so many of them that
+    the others are too few for the overlap asked for."""
+    every = staged(texts.mapInArrow(_shingles(size), "node long, shingle long"), "shingles")
+    common = every.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    shared = every.join(common, "shingle")
+    node = Window.partitionBy("node")
+    ranked = shared.withColumns({"shared": F.count("*").over(node), "rank": F.row_number().over(node.orderBy("n", "shingle"))}).join(nodes, "node")
+    unique = F.col("size") - F.col("shared")
+    prefix = staged(ranked.where(F.col("rank") + unique <= F.col("size") - F.ceil(F.col("size") * percent / 100) + 1).select(
+        "shingle", "node", "root", "size", "bits"), "prefixes")
+    side = lambda name: prefix.select("shingle", F.col("node").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in ("root", "size", "bits")))
+    return side("a").join(side("b"), "shingle").where("a < b and a_root != b_root").where(_worth_checking(percent)).select("a", "b").distinct()
+
+
 def _links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs of classes (a, b) that the full sets confirm."""
-    asked = staged(
-        pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(classes.select("node", "row_key"), "node"),
-        "asked",
-    )
-    texts = staged(docs.select(row_key(docs).alias("row_key"), "text").join(asked, "row_key").select("node", "text"), "texts")
+    texts = _texts(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), classes, docs)
     side = lambda name: texts.select(F.col("node").alias(name), F.col("text").alias(f"{name}_text"))
     both = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "a_text", "b_text")
     return both.mapInArrow(_confirm(size, percent), "a long, b long")
@@ -168,10 +198,13 @@ def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFr
     roots = components(first)
 
     placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    apart = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("band")
-    left = placed.join(apart, "band")
-    rest = side("a", left).join(side("b", left), "band").where("a < b and a_root != b_root").where(_worth_checking(percent))
-    rest = rest.select("a", "b").distinct().join(first, ["a", "b"], "left_anti")
+    split = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("band")
+    left = staged(placed.join(split, "band"), "open")
+    other = side("b", left).withColumnRenamed("band", "other_band")
+    near = (F.col("band") == F.col("other_band")) & (F.col("a_root") != F.col("b_root")) & _worth_checking(percent)
+    apart = side("a", left).join(other, near, "left_semi").select(F.col("a").alias("node"), F.col("a_root").alias("root"), F.col("a_size").alias("size"), F.col("a_bits").alias("bits"))
+    apart = staged(apart.dropDuplicates(["node"]), "apart")
+    rest = _rare_matches(apart, _texts(apart.select("node"), classes, docs), size, percent)
     second = staged(_links(staged(rest, "pairs"), classes, docs, size, percent), "links")
     roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(second))
 
