@@ -152,11 +152,14 @@ def _rare_matches(nodes: DataFrame, texts: DataFrame, size: int, percent: int) -
     shared = every.join(common, "shingle")
     node = Window.partitionBy("node")
     ranked = shared.withColumns({"shared": F.count("*").over(node), "rank": F.row_number().over(node.orderBy("n", "shingle"))}).join(nodes, "node")
-    unique = F.col("size") - F.col("shared")
-    prefix = staged(ranked.where(F.col("rank") + unique <= F.col("size") - F.ceil(F.col("size") * percent / 100) + 1).select(
-        "shingle", "node", "root", "size", "bits"), "prefixes")
-    side = lambda name: prefix.select("shingle", F.col("node").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in ("root", "size", "bits")))
-    return side("a").join(side("b"), "shingle").where("a < b and a_root != b_root").where(_worth_checking(percent)).select("a", "b").distinct()
+    ranked = ranked.withColumn("rest", F.col("shared") - F.col("rank"))
+    prefix = staged(ranked.where(F.col("rest") + 1 >= F.ceil(F.col("size") * percent / 100)).select(
+        "shingle", "node", "root", "size", "rest", "bits"), "prefixes")
+    side = lambda name: prefix.select("shingle", F.col("node").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in ("root", "size", "rest", "bits")))
+    # After the first shingle that two sets share, only what follows in both can overlap.
+    enough = (F.least("a_rest", "b_rest") + 1) * (100 + percent) >= (F.col("a_size") + F.col("b_size")) * percent
+    apart = F.expr("a < b and a_root != b_root") & enough & _worth_checking(percent)
+    return side("a").join(side("b"), "shingle").where(apart).select("a", "b").distinct()
 
 
 def _links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
