@@ -94,16 +94,17 @@ def score(urls: DataFrame, model: DataFrame) -> DataFrame:
 
 
 def calibrate(scored: DataFrame) -> float:
-    """The score, to a hundredth, that best parts allowed from blocked URLs (score,
-    verdict), both kinds counting alike."""
+    """The score that best parts allowed from blocked URLs (score, verdict), both
+    kinds counting alike: the middle of the gap between two hundredths."""
     bins = scored.groupBy(F.floor(F.col("score") * 100).alias("bin")).agg(
         F.count_if(F.col("verdict") == "allow").alias("yes"), F.count_if(F.col("verdict") == "block").alias("no"))
     before = Window.orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
     everyone = Window.partitionBy()
     lost = F.coalesce(F.sum("yes").over(before), F.lit(0)) / F.sum("yes").over(everyone)
     found = F.coalesce(F.sum("no").over(before), F.lit(0)) / F.sum("no").over(everyone)
-    best = bins.select("bin", (found - lost).alias("gain")).orderBy(F.desc("gain"), F.abs("bin"), "bin").first()
-    return best["bin"] / 100 if best and best["gain"] is not None else float("-inf")
+    gap = F.coalesce(F.lag("bin").over(Window.orderBy("bin")) + 1, F.col("bin"))
+    best = bins.select("bin", ((gap + F.col("bin")) / 200).alias("limit"), (found - lost).alias("gain")).orderBy(F.desc("gain"), F.abs("bin"), "bin").first()
+    return best["limit"] if best and best["gain"] is not None else float("-inf")
 
 
 def judge(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
