@@ -15,8 +15,15 @@ ENTRY_TYPE = "array<struct<key:string,value:variant>>"
 
 
 def parse(text: Column) -> Column:
-    """JSON text to VARIANT; NULL for text that is not valid JSON."""
-    return F.try_parse_json(text)
+    """JSON text to VARIANT; NULL for text that is not one valid JSON value.
+
+    The parser stops after the first value and ignores what follows. The text is
+    therefore parsed as the first of two items, the second being its length: text
+    after the value breaks the list, or puts another item in second place.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.length(text).cast("string"), F.lit("]")))
+    alone = lambda v: F.try_variant_get(v, "$[1]", "long").eqNullSafe(F.length(text)) & F.try_variant_get(v, "$[2]", "variant").isNull()
+    return F.transform(F.array(pair), lambda v: F.when(alone(v), F.try_variant_get(v, "$[0]", "variant")))[0]
 
 
 def with_parsed(df: DataFrame, text: str, name: str) -> DataFrame:

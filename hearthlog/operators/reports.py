@@ -193,30 +193,3 @@ def heavy_appliances(envelopes: DataFrame, share: float = 0.01) -> DataFrame:
     counts = envelopes.groupBy(app.alias("appliance_id")).agg(F.count(F.lit(1)).alias("est_envelopes"))
     total = envelopes.select(F.count(F.lit(1))).scalar()
     return counts.where(F.col("est_envelopes") > total * F.lit(share))
-
-
-PROGRAM_USAGE_SQL = activity._ACTIVITY_CTES + """
-, s AS (
-  SELECT appliance_id, session_id, min("timestamp") AS trigger_time, max("timestamp") AS end_time,
-         min(split_part(data['BSH.Common.Root.ActiveProgram'], '.', -1) COLLATE "binary") AS program
-  FROM contributing GROUP BY appliance_id, session_id
-)
-SELECT program, count(*) AS sessions, count(DISTINCT appliance_id) AS appliances,
-       sum((epoch_us(end_time) - epoch_us(trigger_time)) / 1e6) AS total_seconds,
-       sum((epoch_us(end_time) - epoch_us(trigger_time)) / 1e6) / count(*) AS mean_seconds
-FROM s WHERE program IS NOT NULL GROUP BY program
-"""
-
-DAILY_ACTIVE_TIME_SQL = activity._ACTIVITY_CTES + """
-, spans AS (
-  SELECT appliance_id, is_active, epoch_us("timestamp") AS a,
-         epoch_us(lead("timestamp") OVER (PARTITION BY appliance_id ORDER BY "timestamp", event)) AS b
-  FROM active
-), days AS (
-  SELECT appliance_id, a, b, unnest(range(a // 86400000000, (b - 1) // 86400000000 + 1)) AS d
-  FROM spans WHERE is_active AND b IS NOT NULL AND b > a
-)
-SELECT appliance_id, DATE '1970-01-01' + d::int AS day,
-       sum(least(b, (d + 1) * 86400000000) - greatest(a, d * 86400000000)) / 1e6 AS active_seconds
-FROM days GROUP BY appliance_id, d HAVING active_seconds > 0
-"""

@@ -46,9 +46,9 @@ def parse_frames(chunks: DataFrame) -> DataFrame:
         "frame_index",
         "feed_id",
         "received_at",
-        F.btrim(F.substring(ev_line, 7, 1 << 30), F.lit(WHITESPACE)).alias("event"),
-        F.btrim(F.substring(id_line, 4, 1 << 30), F.lit(WHITESPACE)).alias("appliance_id"),
-        F.substring(data_line, 6, 1 << 30).alias("_data_text"),
+        F.btrim(F.substr(ev_line, F.lit(7)), F.lit(WHITESPACE)).alias("event"),
+        F.btrim(F.substr(id_line, F.lit(4)), F.lit(WHITESPACE)).alias("appliance_id"),
+        F.substr(data_line, F.lit(6)).alias("_data_text"),
     )
     has_data = F.col("_data_text").isNotNull() & (F.length("_data_text") > 0)
     staged = J.with_parsed(staged, "_data_text", "_data_raw")

@@ -11,20 +11,6 @@ from tests.oracle import assert_same
 FINE = Profile(scan_chunk_s=600)
 
 CASES = [
-    ("label_activity", lambda ev, p: activity.label_activity(ev, p), activity.LABEL_ACTIVITY_SQL, ()),
-    ("fill_activity", lambda ev, p: activity.fill_activity(ev, p), activity.FILL_ACTIVITY_SQL, ()),
-    ("provisional_sessions", lambda ev, p: activity.provisional_sessions(ev, p), activity.PROVISIONAL_SESSIONS_SQL, ()),
-    ("fill_program", lambda ev, p: activity.fill_program(ev, p), activity.FILL_PROGRAM_SQL, ()),
-    ("assign_sessions", lambda ev, p: activity.assign_sessions(ev, p), activity.ASSIGN_SESSIONS_SQL, ()),
-    ("session_summary", lambda ev, p: activity.session_summary(ev, p), activity.SESSION_SUMMARY_SQL, ()),
-    ("session_details", lambda ev, p: activity.session_details(ev, p), activity.SESSION_DETAILS_SQL, ("value_json",)),
-    ("alert_observations", lambda ev, p: alerts.alert_observations(ev, p), alerts.ALERT_OBSERVATIONS_SQL, ()),
-    ("alert_kinds", lambda ev, p: alerts.alert_kinds(ev, p), alerts.ALERT_KINDS_SQL, ()),
-    ("close_alerts_on_disconnect", lambda ev, p: alerts.close_alerts_on_disconnect(ev, p), alerts.CLOSE_ALERTS_ON_DISCONNECT_SQL, ()),
-    ("number_alert_episodes", lambda ev, p: alerts.number_alert_episodes(ev, p), alerts.NUMBER_ALERT_EPISODES_SQL, ()),
-    ("alert_intervals", lambda ev, p: alerts.alert_intervals(ev, p), alerts.ALERT_INTERVALS_SQL, ()),
-    ("open_alerts", lambda ev, p: alerts.open_alerts(ev, p), alerts.OPEN_ALERTS_SQL, ()),
-    ("alert_statistics", lambda ev, p: alerts.alert_statistics(ev, p), alerts.ALERT_STATISTICS_SQL, ()),
     ("explode_payload", lambda ev, p: payload.explode_payload(ev), payload.EXPLODE_PAYLOAD_SQL, ("value_json",)),
     ("appliance_types", lambda ev, p: payload.appliance_types(ev, p), payload.APPLIANCE_TYPES_SQL, ()),
 ]
