@@ -8,9 +8,10 @@ on the full sets, so the result has no false link.
 
 A group of copies never turns into all its pairs. Texts with the same set are one
 class from the start. Every class of a band's bucket is first compared with the
-bucket's smallest class only. Most buckets are then joined up. Classes that are
-still apart from a similar one are matched by their rarest shingles: two sets that
-overlap enough must share one among the first few in any common order.
+bucket's smallest class only, then, if still apart from it, with a random one. Most
+buckets are then joined up. Classes that are still apart from a similar one are
+matched by their rarest shingles: two sets that overlap enough must share one among
+the first few in any common order.
 """
 
 from __future__ import annotations
@@ -170,6 +171,33 @@ def _links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, per
     return both.mapInArrow(_confirm(size, percent), "a long, b long")
 
 
+def _likely(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that sizes and estimate leave. Signatures join the distinct
+    pairs only: they are too wide to be shuffled once a band."""
+    side = lambda name: classes.select(F.col("node").alias(name), F.col("n_shingles").alias(f"{name}_size"), F.col("bits").alias(f"{name}_bits"))
+    return staged(pairs.distinct().join(side("a"), "a").join(side("b"), "b").where(_worth_checking(percent)).select("a", "b"), "pairs")
+
+
+def _split(buckets: DataFrame, roots: DataFrame) -> DataFrame:
+    """(band, node, root) of the buckets whose classes have several roots."""
+    placed = staged(buckets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "placed")
+    several = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    return placed.join(several.select("band"), "band")
+
+
+def _other_hubs(split: DataFrame) -> DataFrame:
+    """Each class with a random class of its bucket, if that has another root. Buckets
+    draw by one of four orders, so that a group of copies has few such hubs."""
+    order = F.xxhash64("node", F.pmod("band", F.lit(4)))
+    hubs = split.groupBy("band").agg(F.min(F.struct(order.alias("order"), "node", "root")).alias("hub"))
+    pairs = split.join(hubs, "band").where("root != hub.root")
+    return pairs.select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b"))
+
+
+def _joined(roots: DataFrame, links: DataFrame) -> DataFrame:
+    return staged(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(links), "links")
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFrame:
     """Group documents (doc_id, text) whose shingle sets overlap by `percent` or
     more of their union, directly or through others.
@@ -189,27 +217,24 @@ def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFr
         ).select("node", "doc_id", "first.*"),
         "classes",
     )
-    members = classes.select("node", F.col("n_shingles").alias("size"), "bits", F.explode("bands").alias("band"))
-    side = lambda name, df: df.select("band", *(F.col(c).alias(name + c[4:] if c == "node" else f"{name}_{c}") for c in df.columns if c != "band"))
-
-    centers = members.groupBy("band").agg(F.min(F.struct("node", "size")).alias("least"), F.count("*").alias("n")).where("n > 1")
-    centers = centers.select("band", F.col("least.node").alias("a"), F.col("least.size").alias("a_size"))
-    stars = side("b", members).join(centers, "band").where("a < b").where(F.least("a_size", "b_size") * 100 >= F.greatest("a_size", "b_size") * percent)
-    stars = stars.select("a", "b", "a_size", "b_size", "b_bits").dropDuplicates(["a", "b"])
-    stars = stars.join(classes.select(F.col("node").alias("a"), F.col("bits").alias("a_bits")), "a").where(_worth_checking(percent))
-    first = staged(_links(staged(stars.select("a", "b"), "pairs"), classes, docs, size, percent), "links")
-    roots = components(first)
-
-    placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    split = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("band")
-    left = staged(placed.join(split, "band"), "open")
-    other = side("b", left).withColumnRenamed("band", "other_band")
+    members = classes.select("node", F.explode("bands").alias("band"))
+    ends = members.groupBy("band").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
+    buckets = staged(members.join(ends.select("band", "hub"), "band"), "buckets")
+    first = _links(_likely(buckets.where("hub < node").select(F.col("hub").alias("a"), F.col("node").alias("b")), classes, percent), classes, docs, size, percent)
+    roots = components(staged(first, "links"))
+
+    buckets = buckets.select("band", "node")
+    second = _links(_likely(_other_hubs(_split(buckets, roots)), classes, percent), classes, docs, size, percent)
+    roots = components(_joined(roots, second))
+
+    left = staged(_split(buckets, roots).join(classes.select("node", F.col("n_shingles").alias("size"), "bits"), "node"), "open")
+    side = lambda name: left.select("band", F.col("node").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in ("root", "size", "bits")))
     near = (F.col("band") == F.col("other_band")) & (F.col("a_root") != F.col("b_root")) & _worth_checking(percent)
-    apart = side("a", left).join(other, near, "left_semi").select(F.col("a").alias("node"), F.col("a_root").alias("root"), F.col("a_size").alias("size"), F.col("a_bits").alias("bits"))
+    apart = side("a").join(side("b").withColumnRenamed("band", "other_band"), near, "left_semi")
+    apart = apart.select(F.col("a").alias("node"), F.col("a_root").alias("root"), F.col("a_size").alias("size"), F.col("a_bits").alias("bits"))
     apart = staged(apart.dropDuplicates(["node"]), "apart")
     rest = _rare_matches(apart, _texts(apart.select("node"), classes, docs), size, percent)
-    second = staged(_links(staged(rest, "pairs"), classes, docs, size, percent), "links")
-    roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(second))
+    roots = components(_joined(roots, _links(staged(rest, "pairs"), classes, docs, size, percent)))
 
     placed = classes.select("node", "doc_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = placed.groupBy("root").agg(F.min("doc_id").alias("component_id"))
