@@ -12,18 +12,13 @@ from hearthlog.profile import DEFAULT_PROFILE, Profile
 def explode_payload(events: DataFrame) -> DataFrame:
     """One row per payload key: the text value and the typed JSON value.
 
-    The text map and the typed JSON hold the same keys, so the typed value is
-    looked up from one parse of ``data_json`` per row.
+    The text map and the typed JSON hold the same keys. They are zipped before
+    the explode, so ``data_json`` is parsed once per row, not once per key.
     """
-    typed = F.from_json("data_json", "map<string,variant>")
-    staged = events.select("appliance_id", "event", "timestamp", typed.alias("_typed"), F.explode("data").alias("key", "value_text"))
-    return staged.select(
-        "appliance_id",
-        "event",
-        "timestamp",
-        "key",
-        "value_text",
-        J.as_json(F.col("_typed")[F.col("key")]).alias("value_json"),
+    typed = F.coalesce(F.from_json("data_json", "map<string,variant>"), F.from_json(F.lit("{}"), "map<string,variant>"))
+    both = F.map_zip_with("data", typed, lambda _, text, value: F.struct(text.alias("value_text"), J.as_json(value).alias("value_json")))
+    return events.select("appliance_id", "event", "timestamp", F.explode(both).alias("key", "_values")).select(
+        "appliance_id", "event", "timestamp", "key", "_values.value_text", "_values.value_json"
     )
 
 

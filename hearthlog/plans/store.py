@@ -2,8 +2,8 @@
 
 The event table is Parquet partitioned by UTC ``day`` and by ``batch``, the
 load or micro-batch that wrote it. A key (appliance_id, event, timestamp) is
-stored once: new rows are anti-joined against the stored keys of the same
-days (so the stored side is pruned to those days) and of earlier batches, and
+stored once: new rows are anti-joined against the keys that earlier batches stored
+for the same days (only those days' partitions are read), and
 each batch replaces only its own partitions. Re-running a load or replaying a
 micro-batch therefore writes the same rows again instead of adding copies.
 """
@@ -163,14 +163,16 @@ class EventTable:
     def new_rows(self, candidates: DataFrame, batch: int) -> DataFrame:
         """Candidates (one per key) whose key is not stored by an earlier batch.
 
-        The anti-join also matches on the day, so the stored side is pruned
-        to the days the candidates touch.
+        Spark does not prune the right side of an anti-join by itself. The
+        candidates' days are few, so they are collected first and filter the
+        partitions of the stored table.
         """
-        day = F.date_format(utc_day(F.col("timestamp")), "yyyy-MM-dd")
-        cand = candidates.select(*EVENT_COLUMNS).withColumn("day", day)
         if not self.exists():
-            return cand.drop("day")
-        stored = self._scan().where(F.col("batch") < F.lit(batch)).select(*KEY, "day")
+            return candidates.select(*EVENT_COLUMNS)
+        day = F.date_format(utc_day(F.col("timestamp")), "yyyy-MM-dd")
+        cand = candidates.select(*EVENT_COLUMNS).withColumn("day", day).checkpoint(eager=True)
+        days = [r.day for r in cand.where("day is not null").select("day").distinct().collect()]
+        stored = self._scan().where((F.col("batch") < F.lit(batch)) & F.col("day").isin(days)).select(*KEY, "day")
         return cand.join(stored, ["day", *KEY], "left_anti").drop("day")
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
@@ -191,11 +193,6 @@ class EventTable:
         return 0 if got is None else int(got) + 1
 
 
-def append_events(stored: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Candidates (first arrival per key) whose key is not stored yet."""
-    return candidates.select(*EVENT_COLUMNS).join(stored.select(*KEY), KEY, "left_anti")
-
-
 # Rejects --------------------------------------------------------------------------
 def write_rejects(rejects: DataFrame, root: str, batch_id: int) -> str:
     """Quarantines rejected units under ``root/batch=<id>`` (replay-safe)."""

@@ -41,6 +41,8 @@ class Profile:
     # Length of the time chunks that ordered scans are split into, so that one
     # busy appliance is spread over many tasks instead of one.
     scan_chunk_s: int = 86400
+    # The same for keep-alives: those of all feeds share the empty appliance id.
+    keep_alive_chunk_s: int = 300
 
     @property
     def run_state(self) -> str:

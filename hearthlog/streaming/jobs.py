@@ -1,7 +1,7 @@
 """Streaming jobs: each reads the frame and response tables of a folder as
 streams, runs the watch until all input is consumed, and returns the table
-it maintains. A checkpoint under the job's work folder lets a stopped run
-resume."""
+it maintains. Give a job the same `folder` again and it resumes from the
+checkpoint there, reading only input that is new; without one it starts afresh."""
 
 from __future__ import annotations
 
@@ -24,12 +24,12 @@ from hearthlog.tables import (
 
 
 def _watch(spark: SparkSession, data_dir: str, sinks: tuple[str, ...], stored: bool = False,
-           appliance: str | None = None, frames: bool = True, answers: bool = True) -> Watch:
+           appliance: str | None = None, answers: bool = True, folder: str | None = None) -> Watch:
     registry = listings.appliance_registry(read_table(spark, data_dir, APPLIANCE_LISTINGS))
     support = responses.program_support(read_table(spark, data_dir, API_RESPONSES))
     watch = Watch(
         spark,
-        new_work_dir(spark, "watch"),
+        folder or new_work_dir(spark, "watch"),
         registry=registry,
         support=support,
         appliance=appliance,
@@ -37,48 +37,48 @@ def _watch(spark: SparkSession, data_dir: str, sinks: tuple[str, ...], stored: b
         stored=read_table(spark, data_dir, EVENT_STORE) if stored else None,
     )
     watch.run(
-        read_frames_stream(spark, table_path(data_dir, STREAM_FRAMES)) if frames else None,
+        read_frames_stream(spark, table_path(data_dir, STREAM_FRAMES)),
         read_responses_stream(spark, table_path(data_dir, API_RESPONSES)) if answers else None,
     )
     return watch
 
 
-def watch_appliances(spark: SparkSession, data_dir: str, appliance: str | None = None) -> DataFrame:
-    watch = _watch(spark, data_dir, ("archive", "events", "rejects", "plan"), appliance=appliance)
+def watch_appliances(spark: SparkSession, data_dir: str, appliance: str | None = None, folder: str | None = None) -> DataFrame:
+    watch = _watch(spark, data_dir, ("archive", "events", "rejects", "plan"), appliance=appliance, folder=folder)
     return watch.events.read().select("appliance_id", "event", "timestamp", "data_json")
 
 
-def stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
-    watch = _watch(spark, data_dir, ("events",), stored=True)
+def stream_dedupe(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    watch = _watch(spark, data_dir, ("events",), stored=True, folder=folder)
     return watch.events.read(with_batch=True).where(F.col("batch") >= 1).select(*store.JDBC_COLUMNS)
 
 
-def stream_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    watch = _watch(spark, data_dir, ("counts",))
+def stream_event_counts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    watch = _watch(spark, data_dir, ("counts",), folder=folder)
     registry = listings.appliance_registry(read_table(spark, data_dir, APPLIANCE_LISTINGS))
     return health.event_counts(watch.snapshot("counts").read(), registry)
 
 
-def stream_feed_silences(spark: SparkSession, data_dir: str) -> DataFrame:
-    watch = _watch(spark, data_dir, ("silences",), answers=False)
+def stream_feed_silences(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    watch = _watch(spark, data_dir, ("silences",), answers=False, folder=folder)
     return watch.snapshot("silences").read()
 
 
-def stream_alert_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    watch = _watch(spark, data_dir, ("alerts",))
+def stream_alert_intervals(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    watch = _watch(spark, data_dir, ("alerts",), folder=folder)
     return watch.snapshot("alerts").read()
 
 
-def stream_appliance_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    watch = _watch(spark, data_dir, ("state",))
+def stream_appliance_state(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    watch = _watch(spark, data_dir, ("state",), folder=folder)
     return watch.snapshot("state").read()
 
 
-def stream_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    watch = _watch(spark, data_dir, ("plan",))
+def stream_request_plan(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    watch = _watch(spark, data_dir, ("plan",), folder=folder)
     return watch.snapshot("plan").read().select("appliance_id", "request", "timestamp", "event", "throttled")
 
 
-def stream_session_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    watch = _watch(spark, data_dir, ("events", "sessions"), stored=True)
+def stream_session_refresh(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    watch = _watch(spark, data_dir, ("events", "sessions"), stored=True, folder=folder)
     return watch.final_refresh().select(*store.SESSION_COLUMNS)

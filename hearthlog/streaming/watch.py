@@ -55,6 +55,9 @@ RESPONSE_SCHEMA = T.StructType(
 
 SINKS = ("archive", "events", "rejects", "plan", "alerts", "state", "silences", "counts", "sessions")
 
+# Sinks that need the event table.
+EVENT_SINKS = {"events", "plan", "alerts", "state", "sessions"}
+
 
 class NoSinkConfigured(ValueError):
     """Raised when a watch is started without any output."""
@@ -159,6 +162,8 @@ class Watch:
             self._counts(env, frames, batch_id)
         if "silences" in self.sinks:
             self._silences(frames, batch_id)
+        if not EVENT_SINKS & set(self.sinks):
+            return
         table_batch = batch_id + 1
         rows = store.event_rows_from_envelopes(env, feeds.arrival_order(), self.profile)
         candidates = store.first_arrivals(rows, 4)
@@ -237,28 +242,34 @@ class Watch:
         gaps = health.feed_silences(own.select("feed_id", "received_at", "frame_id"), self.profile)
         self._replace("silences", gaps, touched, "feed_id", batch_id)
 
-    def _maybe_refresh(self, history: DataFrame, batch_id: int, force: bool = False) -> None:
+    def _maybe_refresh(self, history: DataFrame, batch_id: int) -> None:
         """Refreshes the session table when the interval has passed.
 
         The clock is the event time: the latest timestamp in the event table.
         The time of the last refresh is stored with the snapshots, so the
         interval holds across restarts.
         """
-        sessions = self.snapshot("sessions")
         marks = self.snapshot("refreshed_at")
-        now = history.agg(F.max(ts_seconds(F.col("timestamp")))).collect()[0][0] or 0.0
+        now = self._latest(history)
         previous = marks.read_before(batch_id)
         last = previous.agg(F.max("at")).collect()[0][0] if previous is not None else None
-        if force or last is None or now - last >= self.refresh_every_s:
-            store.refresh_sessions(history, sessions, self.profile)
-            marks.publish(self.spark.createDataFrame([(float(now),)], "at double"), version=batch_id)
-        elif previous is not None:
+        if last is None or now - last >= self.refresh_every_s:
+            self._refresh(history, now, batch_id)
+        else:
             marks.publish(previous, version=batch_id)
 
+    def _latest(self, history: DataFrame) -> float:
+        return float(history.agg(F.max(ts_seconds(F.col("timestamp")))).collect()[0][0] or 0.0)
+
+    def _refresh(self, history: DataFrame, now: float, version: int) -> None:
+        store.refresh_sessions(history, self.snapshot("sessions"), self.profile)
+        self.snapshot("refreshed_at").publish(self.spark.createDataFrame([(now,)], "at double"), version=version)
+
     def final_refresh(self) -> DataFrame:
-        """One last refresh after the input is consumed."""
+        """One last refresh after the input is consumed. Its time is stored with
+        the last batch, so a resumed watch counts the interval from here."""
         history = self.events.read()
-        store.refresh_sessions(history, self.snapshot("sessions"), self.profile)
+        self._refresh(history, self._latest(history), self.snapshot("refreshed_at").current_version() or 0)
         return self.snapshot("sessions").read()
 
     # Running ---------------------------------------------------------------

@@ -129,3 +129,21 @@ def test_staged_archive_gives_same_rejects_and_rows(spark, sf001):
     assert Counter(tuple(r) for r in loads.staged_candidates(staged).select(*cols).collect()) == \
         Counter(tuple(r) for r in loads.archive_candidates(lines).select(*cols).collect())
     assert staged.where(F.col("status") == archive.VALID).count() == archive.archive_envelopes(lines).count()
+
+
+def test_jobs_add_to_an_existing_table(spark, sf0001):
+    folder = new_work_dir(spark, "test-existing")
+    first = loads.load_archive(spark, sf0001, folder=folder).first()
+    again = loads.load_archive(spark, sf0001, folder=folder).first()
+    assert first.rows_added > 0
+    assert (again.rows_before, again.rows_added) == (first.rows_after, 0)
+
+
+def test_only_touched_days_are_read(spark, sf0001):
+    table, _ = _table(spark, sf0001, "test-days")
+    row = table.read().orderBy("timestamp").limit(1)
+    new = table.new_rows(row, 1)
+    plan = new._jdf.queryExecution().executedPlan().toString()
+    day = row.first().timestamp.date().isoformat()
+    assert f"= {day})" in plan.split("PartitionFilters:")[1].split("PushedFilters")[0]
+    assert new.count() == 0

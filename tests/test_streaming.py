@@ -12,12 +12,14 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from hearthlog.operators import alerts, health, requests
 from hearthlog.plans import store
 from hearthlog.sources import feeds, listings, responses
-from hearthlog.streaming.watch import Watch, read_frames_stream, read_responses_stream
+from hearthlog.streaming import jobs
+from hearthlog.streaming.watch import NoSinkConfigured, Watch, read_frames_stream, read_responses_stream
 from hearthlog.tables import API_RESPONSES, APPLIANCE_LISTINGS, STREAM_FRAMES, new_work_dir, read_table
 
 PARTS = 4
@@ -101,3 +103,20 @@ def test_restarted_stream_equals_batch(spark, sf001):
     expected_silences = health.feed_silences(frames.select("feed_id", "received_at", "frame_id"))
     got_silences = watch.snapshot("silences").read()
     assert _bag(got_silences, silence_cols) == _bag(expected_silences, silence_cols)
+
+
+def test_watch_needs_a_sink(spark):
+    with pytest.raises(NoSinkConfigured):
+        Watch(spark, new_work_dir(spark, "test-no-sink"), sinks=())
+
+
+def test_job_resumes_and_keeps_the_refresh_time(spark, sf0001):
+    folder = new_work_dir(spark, "test-resume")
+    first = _bag(jobs.stream_session_refresh(spark, sf0001, folder=folder), store.SESSION_COLUMNS)
+    events = store.EventTable(spark, os.path.join(folder, "events")).read()
+    latest = events.agg(F.max(F.unix_micros("timestamp"))).first()[0] / 1e6
+    marks = store.SnapshotTable(spark, os.path.join(folder, "refreshed_at"))
+    assert marks.read().first()["at"] == pytest.approx(latest)
+    stored = events.count()
+    assert _bag(jobs.stream_session_refresh(spark, sf0001, folder=folder), store.SESSION_COLUMNS) == first
+    assert store.EventTable(spark, os.path.join(folder, "events")).read().count() == stored
