@@ -34,6 +34,9 @@ BANDS, ROWS = 25, 5
 MINIMA = BANDS * ROWS
 #: Low bits kept of each minimum, and the integers that hold one bit of all.
 BITS, LANES = 2, -(-MINIMA // 64)
+#: Most rows of two or three integers that are sent whole to every executor, so that
+#: the texts they ask for needn't be shuffled. About 64 MB.
+SMALL_ROWS = 4_000_000
 #: Standard errors that an estimate may fall short of the similarity asked for.
 SLACK = 5
 
@@ -127,10 +130,17 @@ def _confirm(size: int, percent: int):
     return work
 
 
+def _small(keys: DataFrame) -> DataFrame:
+    """Written keys, broadcast if there are few enough; else Spark shuffles both sides."""
+    return F.broadcast(keys) if keys.count() <= SMALL_ROWS else keys
+
+
 def _texts(nodes: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
-    """(node, text) of a document of each class asked for."""
-    asked = staged(nodes.join(classes.select("node", "row_key"), "node"), "asked")
-    return staged(docs.select(row_key(docs).alias("row_key"), "text").join(asked, "row_key").select("node", "text").dropDuplicates(["node"]), "texts")
+    """(node, text) of a document of each class asked for. With many classes this
+    shuffles every text, so it is done once, for all classes that share a band."""
+    asked = staged(nodes.distinct().join(classes.select("node", "row_key"), "node"), "asked")
+    found = docs.select(row_key(docs).alias("row_key"), "text").join(_small(asked), "row_key")
+    return staged(found.dropDuplicates(["row_key", "node"]).select("node", "text"), "texts")
 
 
 def _shingles(size: int):
@@ -163,11 +173,10 @@ def _rare_matches(nodes: DataFrame, texts: DataFrame, size: int, percent: int) -
     return side("a").join(side("b"), "shingle").where(apart).select("a", "b").distinct()
 
 
-def _links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+def _links(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs of classes (a, b) that the full sets confirm."""
-    texts = _texts(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), classes, docs)
     side = lambda name: texts.select(F.col("node").alias(name), F.col("text").alias(f"{name}_text"))
-    both = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "a_text", "b_text")
+    both = side("a").join(_small(pairs), "a").join(side("b"), "b").select("a", "b", "a_text", "b_text")
     return both.mapInArrow(_confirm(size, percent), "a long, b long")
 
 
@@ -220,11 +229,12 @@ def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFr
     members = classes.select("node", F.explode("bands").alias("band"))
     ends = members.groupBy("band").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
     buckets = staged(members.join(ends.select("band", "hub"), "band"), "buckets")
-    first = _links(_likely(buckets.where("hub < node").select(F.col("hub").alias("a"), F.col("node").alias("b")), classes, percent), classes, docs, size, percent)
+    texts = _texts(buckets.select("node"), classes, docs)
+    first = _links(_likely(buckets.where("hub < node").select(F.col("hub").alias("a"), F.col("node").alias("b")), classes, percent), texts, size, percent)
     roots = components(staged(first, "links"))
 
     buckets = buckets.select("band", "node")
-    second = _links(_likely(_other_hubs(_split(buckets, roots)), classes, percent), classes, docs, size, percent)
+    second = _links(_likely(_other_hubs(_split(buckets, roots)), classes, percent), texts, size, percent)
     roots = components(_joined(roots, second))
 
     left = staged(_split(buckets, roots).join(classes.select("node", F.col("n_shingles").alias("size"), "bits"), "node"), "open")
@@ -233,8 +243,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFr
     apart = side("a").join(side("b").withColumnRenamed("band", "other_band"), near, "left_semi")
     apart = apart.select(F.col("a").alias("node"), F.col("a_root").alias("root"), F.col("a_size").alias("size"), F.col("a_bits").alias("bits"))
     apart = staged(apart.dropDuplicates(["node"]), "apart")
-    rest = _rare_matches(apart, _texts(apart.select("node"), classes, docs), size, percent)
-    roots = components(_joined(roots, _links(staged(rest, "pairs"), classes, docs, size, percent)))
+    rest = _rare_matches(apart, texts.join(apart.select("node"), "node", "left_semi"), size, percent)
+    roots = components(_joined(roots, _links(staged(rest, "pairs"), texts, size, percent)))
 
     placed = classes.select("node", "doc_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = placed.groupBy("root").agg(F.min("doc_id").alias("component_id"))
