@@ -27,7 +27,8 @@ GIVEN = {
 SYLLABLES = ("ba do fe gi ka lo mu ne pi ra so tu va we yo zi", "ба до фе ги ка ло му не пи ра со ту ва ве лю зи")
 
 #: What stands before a credential.
-LABEL = r"(?i:password|passwd|secret|token|api_?key)[\"']?\s?[=:]\s?[\"']?"
+CREDENTIAL = r"(?i:password|passwd|secret|token|api_?key)"
+LABEL = rf"{CREDENTIAL}[\"']?\s?[=:]\s?[\"']?"
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]++\.)+[A-Za-z]{2,}",
     "secret": rf"AKIA[0-9A-Z]{{16}}\b|{LABEL}[^\s\"'=]{{8,}}",
@@ -40,7 +41,7 @@ PATTERNS = {
 #: Nothing starts inside a word or number.
 ANY = rf"(?<![A-Za-z0-9.+%-])(?:{'|'.join(PATTERNS.values())})"
 #: What a text needs for any of them; most texts lack it, and this is quick to see.
-HINT = f"[0-9@=]|{'|'.join(TITLES.values())}"
+HINT = f"[0-9@]|AKIA|{CREDENTIAL}|{'|'.join(TITLES.values())}"
 
 
 def _digits(text: Column) -> Column:
