@@ -35,11 +35,18 @@ PATTERNS = {
     "phone": r"(?:\+\d{1,3}[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]\d{4}(?!\d)"
              r"|\+\d{1,3}(?:[ .-]?\(?\d{1,4}\)?)(?:[ .-]?\d{2,4}){2,4}(?!\d|\.\d)",
     "ip": rf"{_OCTET}(?:\.{_OCTET}){{3}}(?!\d|\.\d)",
-    "card": r"\d(?:[ -]?\d){12,18}(?!\d)",
     "name": rf"(?:{'|'.join(TITLES.values())})\b\.? {_NAME}(?: {_NAME})?",
 }
 #: Nothing starts inside a word or number.
-ANY = rf"(?<![A-Za-z0-9.+%-])(?:{'|'.join(PATTERNS.values())})"
+START = r"(?<![A-Za-z0-9.+%-])"
+ANY = rf"{START}(?:{'|'.join(PATTERNS.values())})"
+#: Where a card number can stand: in its usual groups, also beside other digits such as
+#: an expiry date, or alone, however it is grouped. The check digit decides.
+CARD_START = r"(?<![A-Za-z0-9.+%]|(?<!\d)-)"
+CARDS = (
+    r"\d{13,19}(?!\d)", r"\d{4}(?:[ -]?\d{4}){3}(?!\d)", r"\d{4}[ -]?\d{6}[ -]?\d{4,5}(?!\d)",
+    r"\d{4}(?:[ -]?\d{4}){3}[ -]?\d{3}(?!\d)", r"(?<!\d[ -])\d(?:[ -]?\d){12,18}+(?![ -]?\d)",
+)
 #: What a text needs for any of them; most texts lack it, and this is quick to see.
 HINT = f"[0-9@]|AKIA|{CREDENTIAL}|{'|'.join(TITLES.values())}"
 
@@ -57,6 +64,15 @@ def _luhn(digits: Column) -> Column:
     )
 
 
+def _pattern(text: Column) -> Column:
+    """What finds the personal data of a text: ANY, after the text's own card numbers."""
+    digits = F.flatten(F.array(*(F.regexp_extract_all(text, F.lit(f"{CARD_START}(?=({card}))"), F.lit(1)) for card in CARDS)))
+    cards = F.filter(F.array_distinct(digits), lambda c: _luhn(_digits(c)) % 10 == 0)
+    own = F.transform(cards, lambda c: F.concat(F.lit(CARD_START), c, F.lit(r"(?!\d)")))
+    first = rf"{START}(?:{PATTERNS['email']})"  # an address can begin with digits
+    return F.when(text.rlike(r"\d(?:[ -]?\d){12}"), F.concat_ws("|", F.lit(first), own, F.lit(ANY))).otherwise(ANY)
+
+
 def _kind(found: Column) -> Column:
     """Type of a match."""
     return (
@@ -69,16 +85,19 @@ def _kind(found: Column) -> Column:
     )
 
 
-def entities(text: Column) -> Column:
-    """The personal data in a text, in order: `found` as written, `kind`, and
-    `entity`, which is the same for every way of writing it."""
+def _items(text: Column, pattern: Column) -> Column:
     def entity(found: Column, kind: Column) -> Column:
         plain = F.when(kind.isin("phone", "card"), _digits(found)).when(kind == "email", F.lower(found)).when(
             kind == "secret", F.regexp_replace(found, f"^{LABEL}", "")).otherwise(found)
         return F.struct(found.alias("found"), kind.alias("kind"), plain.alias("entity"))
 
-    found = F.when(text.rlike(HINT), F.regexp_extract_all(text, F.lit(ANY), F.lit(0)))
-    return F.transform(found, lambda f: let(_kind(f), lambda k: entity(f, k)))
+    return F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), lambda f: let(_kind(f), lambda k: entity(f, k)))
+
+
+def entities(text: Column) -> Column:
+    """The personal data in a text, in order: `found` as written, `kind`, and
+    `entity`, which is the same for every way of writing it."""
+    return F.when(text.rlike(HINT), let(_pattern(text), lambda p: _items(text, p)))
 
 
 def _laid_out(found: Column, digits: Column) -> Column:
@@ -118,7 +137,7 @@ def surrogate(item: Column, secret: str, attempt: Column) -> Column:
         phone = F.concat(F.substring(entity, F.lit(1), F.greatest(F.length(entity) - 10, F.lit(0))), F.substring(number, 7, 10))
         phone = F.when(F.length(entity) > 10, phone).otherwise(F.substring(number, 7, 10))
         body = F.concat(F.substring(entity, 1, 1), F.substring(F.concat(F.substring(number, 4, 13), F.substring(number, 20, 13)), F.lit(1), F.length(entity) - 2))
-        check = F.when(_luhn(entity) % 10 == 0, (10 - _luhn(F.concat(body, F.lit("0"))) % 10) % 10).otherwise(F.substring(number, 1, 1).cast("int"))
+        check = (10 - _luhn(F.concat(body, F.lit("0"))) % 10) % 10
         card = F.concat(body, check.cast("string"))
         code = F.when(entity.startswith("AKIA"), F.concat(F.lit("AKIA"), F.upper(letters), F.lit("XX"))).otherwise(F.substring(F.concat(h, h), F.lit(1), F.length(entity)))
         return (
@@ -172,8 +191,8 @@ def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
             F.map_from_entries(F.collect_list(F.struct(F.concat("kind", F.lit("|"), "entity"), "attempt"))).alias(tries))
         rows = docs.withColumn(key, F.xxhash64("text")).join(staged(hits, "moved"), key, "left")
         attempt = lambda item: F.coalesce(F.try_element_at(F.col(tries), F.concat(item["kind"], F.lit("|"), item["entity"])), F.lit(0))
-    changed = F.array_join(F.zip_with(
-        F.split(text, ANY), F.transform(entities(text), lambda item: surrogate(item, secret, attempt(item))),
+    changed = let(_pattern(text), lambda p: F.array_join(F.zip_with(
+        F.split(text, p), F.transform(_items(text, p), lambda item: surrogate(item, secret, attempt(item))),
         lambda before, new: F.concat(before, F.coalesce(new, F.lit(""))),
-    ), "")
+    ), ""))
     return rows.withColumn("text", F.when(text.rlike(HINT), changed).otherwise(text)).select(docs.columns)
