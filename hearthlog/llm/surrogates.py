@@ -29,11 +29,20 @@ SYLLABLES = ("ba do fe gi ka lo mu ne pi ra so tu va we yo zi", "ба до фе
 #: What stands before a credential.
 CREDENTIAL = r"(?i:password|passwd|secret|token|api_?key)"
 LABEL = rf"{CREDENTIAL}[\"']?\s?[=:]\s?[\"']?"
+#: National telephone numbers: three, three and four digits; an area code with a zero
+#: and groups after it; five pairs, unless they belong to a longer list.
+NATIONAL = (
+    r"(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}",
+    r"(?<!\d\d )0[1-9](?:[ .-]\d\d){4}(?!(?:[ .-]\d\d){2})",
+    r"(?:\(0[1-9]\d{0,3}\) ?|0[1-9]\d{1,3}[ /.-])(?:\d\d(?:[ .-]\d\d){2,3}|\d{3}[ .-]\d{2,3}[ .-]\d\d|\d{3,4}[ .-]\d{3,4}|\d{5,8})",
+    r"0[1-9][ /-](?:\d{3}[ .-]\d{2,3}[ .-]\d\d|\d{4}[ .-]\d{4}|\d{6,8})",
+)
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]++\.)+[A-Za-z]{2,}",
     "secret": rf"AKIA[0-9A-Z]{{16}}\b|{LABEL}[^\s\"'=]{{8,}}",
     "phone": r"(?:\+\d{1,3}[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]\d{4}(?!\d)"
-             r"|\+\d{1,3}(?:[ .-]?\(?\d{1,4}\)?)(?:[ .-]?\d{2,4}){2,4}(?!\d|\.\d)",
+             r"|\+\d{1,3}(?:[ .-]?\(?\d{1,4}\)?)(?:[ .-]?\d{2,4}){2,4}(?!\d|\.\d)"
+             rf"|(?:{'|'.join(NATIONAL)})(?![/.-]?\d)",
     "ip": rf"{_OCTET}(?:\.{_OCTET}){{3}}(?!\d|\.\d)",
     "name": rf"(?:{'|'.join(TITLES.values())})\b\.? {_NAME}(?: {_NAME})?",
 }
@@ -41,8 +50,9 @@ PATTERNS = {
 START = r"(?<![A-Za-z0-9.+%-])"
 ANY = rf"{START}(?:{'|'.join(PATTERNS.values())})"
 #: Where a card number can stand: in its usual groups, also beside other digits such as
-#: an expiry date, or alone, however it is grouped. The check digit decides.
-CARD_START = r"(?<![A-Za-z0-9.+%]|(?<!\d)-)"
+#: an expiry date, or alone, however it is grouped. None begins with 0, as telephone
+#: numbers do. The check digit decides.
+CARD_START = r"(?<![A-Za-z0-9.+%]|(?<!\d)-)(?!0)"
 CARDS = (
     r"\d{13,19}(?!\d)", r"\d{4}(?:[ -]?\d{4}){3}(?!\d)", r"\d{4}[ -]?\d{6}[ -]?\d{4,5}(?!\d)",
     r"\d{4}(?:[ -]?\d{4}){3}[ -]?\d{3}(?!\d)", r"(?<!\d[ -])\d(?:[ -]?\d){12,18}+(?![ -]?\d)",
@@ -79,8 +89,8 @@ def _kind(found: Column) -> Column:
         F.when(found.rlike(f"^(?:{PATTERNS['name']})$"), "name")
         .when(found.rlike(f"^(?:{PATTERNS['email']})$"), "email")
         .when(found.rlike(rf"^{_OCTET}(\.{_OCTET}){{3}}$"), "ip")
-        .when(found.rlike(r"^[+(][\d ().-]+$"), "phone")
-        .when(found.rlike(r"^\d[\d -]+$"), "card")
+        .when(found.rlike(r"^\d(?:[ -]?\d){12,}$"), "card")
+        .when(found.rlike(r"^[+(\d][\d ()/.-]+$"), "phone")
         .otherwise("secret")
     )
 
@@ -135,7 +145,7 @@ def surrogate(item: Column, secret: str, attempt: Column) -> Column:
         octet = lambda at, low, count: (F.conv(F.substring(h, at, 6), 16, 10).cast("long") % count + low).cast("string")
         letters = F.translate(F.substring(h, 1, 14), "0123456789", "ghijklmnop")
         phone = F.concat(F.substring(entity, F.lit(1), F.greatest(F.length(entity) - 10, F.lit(0))), F.substring(number, 7, 10))
-        phone = F.when(F.length(entity) > 10, phone).otherwise(F.substring(number, 7, 10))
+        phone = F.when(F.length(entity) > 10, phone).when(entity.startswith("0"), F.concat(F.lit("0"), F.substring(number, 8, 9))).otherwise(F.substring(number, 7, 10))
         body = F.concat(F.substring(entity, 1, 1), F.substring(F.concat(F.substring(number, 4, 13), F.substring(number, 20, 13)), F.lit(1), F.length(entity) - 2))
         check = (10 - _luhn(F.concat(body, F.lit("0"))) % 10) % 10
         card = F.concat(body, check.cast("string"))
