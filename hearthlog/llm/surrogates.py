@@ -17,13 +17,14 @@ from hearthlog.llm.staging import staged
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _NAME = r"\p{Lu}[\p{L}'’-]+"
-#: Titles by gender; the names that replace given names, by gender and script.
+#: Titles by gender; the names that replace given names, by gender and script. Once they
+#: are taken beside a surname, a second, spelled name is put after one of them.
 TITLES = {"m": r"Mr|Herr|Monsieur|Señor|Господин", "f": r"Mrs|Ms|Miss|Frau|Madame|Señora|Госпожа"}
 GIVEN = {
     "m": ("Adam Bruno Daniel Emil Felix Hugo Lucas Martin Oscar Paul Simon Victor", "Антон Борис Виктор Денис Иван Максим Олег Павел"),
     "f": ("Alice Clara Diana Elena Emma Julia Laura Maria Nina Olivia Sofia Vera", "Алина Вера Дарья Елена Ирина Мария Ольга София"),
 }
-#: What each hexadecimal digit becomes in a surname, by script.
+#: What each hexadecimal digit becomes in a spelled name, by script.
 SYLLABLES = ("ba do fe gi ka lo mu ne pi ra so tu va we yo zi", "ба до фе ги ка ло му не пи ра со ту ва ве лю зи")
 
 #: What stands before a credential.
@@ -96,18 +97,31 @@ def _kind(found: Column) -> Column:
 
 
 def _items(text: Column, pattern: Column) -> Column:
-    def entity(found: Column, kind: Column) -> Column:
+    """The matches in a text, in order: `title` of a name, else empty, and the `parts`
+    that are replaced. A name's parts are the person with a given name, and the
+    surname, so that all who share a surname still do so afterwards."""
+    part = lambda found, kind, entity: F.struct(found.alias("found"), kind.alias("kind"), entity.alias("entity"))
+
+    def name(found: Column, title: Column) -> Column:
+        gender = F.when(title.rlike(f"^(?:{TITLES['f']})\\b"), "f").otherwise("m")
+        words = F.split(F.substring(found, F.length(title) + 1, F.length(found)), " ")
+        person = part(F.when(F.size(words) > 1, words[0]), F.lit("given"), F.concat_ws(" ", gender, words))
+        surname = F.element_at(words, -1)
+        return F.filter(F.array(person, part(surname, F.lit("surname"), surname)), lambda p: p["found"].isNotNull())
+
+    def item(found: Column, kind: Column) -> Column:
         plain = F.when(kind.isin("phone", "card"), _digits(found)).when(kind == "email", F.lower(found)).when(
             kind == "secret", F.regexp_replace(found, f"^{LABEL}", "")).otherwise(found)
-        return F.struct(found.alias("found"), kind.alias("kind"), plain.alias("entity"))
+        title = F.when(kind == "name", F.regexp_extract(found, rf"^(?:{'|'.join(TITLES.values())})\b\.? ", 0)).otherwise("")
+        return F.struct(title.alias("title"), F.when(kind == "name", name(found, title)).otherwise(F.array(part(found, kind, plain))).alias("parts"))
 
-    return F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), lambda f: let(_kind(f), lambda k: entity(f, k)))
+    return F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), lambda f: let(_kind(f), lambda k: item(f, k)))
 
 
 def entities(text: Column) -> Column:
     """The personal data in a text, in order: `found` as written, `kind`, and
     `entity`, which is the same for every way of writing it."""
-    return F.when(text.rlike(HINT), let(_pattern(text), lambda p: _items(text, p)))
+    return F.when(text.rlike(HINT), F.flatten(F.transform(let(_pattern(text), lambda p: _items(text, p)), lambda item: item["parts"])))
 
 
 def _laid_out(found: Column, digits: Column) -> Column:
@@ -118,20 +132,18 @@ def _laid_out(found: Column, digits: Column) -> Column:
     ), "")
 
 
-def _name(found: Column, key: Column) -> Column:
-    """A name of the same gender and script. Each word has its own surrogate, so
-    that a surname stays the same with and without a given name."""
-    words = F.split(found, " ")
-    hashed = lambda w: F.sha2(F.concat(key, w), 256)
-    pick = lambda listed, w: F.element_at(F.array(*map(F.lit, listed.split())), (F.conv(F.substring(hashed(w), 1, 8), 16, 10).cast("long") % len(listed.split()) + 1).cast("int"))
-    spell = lambda listed, w: F.initcap(F.array_join(F.transform(F.split(F.substring(hashed(w), 1, 7), ""), lambda c: F.element_at(
+def _spelled(h: Column, at: int, length: int, cyrillic: Column) -> Column:
+    """A name made of the hexadecimal digits of a hash."""
+    spell = lambda listed: F.initcap(F.array_join(F.transform(F.split(F.substring(h, at, length), ""), lambda c: F.element_at(
         F.array(*map(F.lit, listed.split())), (F.conv(c, 16, 10).cast("int") + 1))), ""))
-    cyrillic = lambda w: w.rlike(r"\p{IsCyrillic}")
-    woman = found.rlike(f"^(?:{TITLES['f']})\\b")
-    given = lambda w: F.when(woman, F.when(cyrillic(w), pick(GIVEN["f"][1], w)).otherwise(pick(GIVEN["f"][0], w))).otherwise(
-        F.when(cyrillic(w), pick(GIVEN["m"][1], w)).otherwise(pick(GIVEN["m"][0], w)))
-    surname = lambda w: F.when(cyrillic(w), spell(SYLLABLES[1], w)).otherwise(spell(SYLLABLES[0], w))
-    return F.array_join(F.transform(words, lambda w, i: F.when(i == 0, w).when(i == F.size(words) - 1, surname(w)).otherwise(given(w))), " ")
+    return F.when(cyrillic, spell(SYLLABLES[1])).otherwise(spell(SYLLABLES[0]))
+
+
+def _given(h: Column, woman: Column, cyrillic: Column) -> Column:
+    """A usual given name of a gender and script."""
+    pick = lambda listed: F.element_at(F.array(*map(F.lit, listed.split())), (F.conv(F.substring(h, 1, 8), 16, 10).cast("long") % len(listed.split()) + 1).cast("int"))
+    of = lambda gender: F.when(cyrillic, pick(GIVEN[gender][1])).otherwise(pick(GIVEN[gender][0]))
+    return F.when(woman, of("f")).otherwise(of("m"))
 
 
 def surrogate(item: Column, secret: str, attempt: Column) -> Column:
@@ -150,12 +162,15 @@ def surrogate(item: Column, secret: str, attempt: Column) -> Column:
         check = (10 - _luhn(F.concat(body, F.lit("0"))) % 10) % 10
         card = F.concat(body, check.cast("string"))
         code = F.when(entity.startswith("AKIA"), F.concat(F.lit("AKIA"), F.upper(letters), F.lit("XX"))).otherwise(F.substring(F.concat(h, h), F.lit(1), F.length(entity)))
+        cyrillic = found.rlike(r"\p{IsCyrillic}")
+        given = _given(h, entity.startswith("f"), cyrillic)
         return (
             F.when(kind == "email", F.concat(letters, F.lit("@example.org")))
             .when(kind == "phone", _laid_out(found, phone))
             .when(kind == "card", _laid_out(found, card))
             .when(kind == "ip", F.concat_ws(".", octet(1, 1, 223), octet(7, 0, 256), octet(13, 0, 256), octet(19, 1, 254)))
-            .when(kind == "name", _name(found, salt))
+            .when(kind == "surname", _spelled(h, 1, 7, cyrillic))
+            .when(kind == "given", F.when(attempt > 0, F.concat_ws("-", given, _spelled(h, 9, 5, cyrillic))).otherwise(given))
             .otherwise(F.concat(F.regexp_extract(found, f"^{LABEL}", 0), code))
         )
 
@@ -170,7 +185,8 @@ def _retried(docs: DataFrame, secret: str) -> DataFrame | None:
     moved = None
     while True:
         made = tries.withColumn("made", surrogate(F.struct("found", "kind", "entity"), secret, F.col("attempt")))
-        key = F.when(F.col("kind").isin("phone", "card"), _digits(F.col("made"))).otherwise(F.col("made"))
+        person = F.concat_ws(" ", F.substring("entity", 1, 1), "made", F.substring_index("entity", " ", -1))  # given names may recur beside other surnames
+        key = F.when(F.col("kind").isin("phone", "card"), _digits(F.col("made"))).when(F.col("kind") == "given", person).otherwise(F.col("made"))
         order = Window.partitionBy("kind", "key").orderBy("attempt", "entity")
         real = tries.select("kind", F.col("entity").alias("key"), F.lit(1).alias("real"))
         clash = made.withColumn("key", key).withColumn("rank", F.row_number().over(order)).join(real, ["kind", "key"], "left")
@@ -186,7 +202,8 @@ def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
 
     Before anything is replaced, the surrogates of all distinct entities are
     compared with each other and with the entities themselves; whoever would get
-    one that is taken draws again. `secret` keys the draw: without it, nobody can
+    one that is taken draws again. A given name has to be free beside its surname only,
+    and draws alone: the surname stays the same with any given name. `secret` keys the draw: without it, nobody can
     tell which entity a surrogate stands for. Texts without personal data, empty
     and null texts don't change. Repeated rows stay equal.
     """
@@ -202,7 +219,8 @@ def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
         rows = docs.withColumn(key, F.xxhash64("text")).join(staged(hits, "moved"), key, "left")
         attempt = lambda item: F.coalesce(F.try_element_at(F.col(tries), F.concat(item["kind"], F.lit("|"), item["entity"])), F.lit(0))
     changed = let(_pattern(text), lambda p: F.array_join(F.zip_with(
-        F.split(text, p), F.transform(_items(text, p), lambda item: surrogate(item, secret, attempt(item))),
+        F.split(text, p), F.transform(_items(text, p), lambda item: F.concat(
+            item["title"], F.array_join(F.transform(item["parts"], lambda part: surrogate(part, secret, attempt(part))), " "))),
         lambda before, new: F.concat(before, F.coalesce(new, F.lit(""))),
     ), ""))
     return rows.withColumn("text", F.when(text.rlike(HINT), changed).otherwise(text)).select(docs.columns)
