@@ -69,6 +69,14 @@ def _grams(words: Column) -> Column:
         F.slice(w, 1, F.greatest(F.size(w) - (GRAM - 1), F.lit(0))), lambda x, i: F.xxhash64(x, *(F.get(w, i + k) for k in range(1, GRAM)))))
 
 
+def _numbered(rows: DataFrame, name: str, keys: list[str], begin: str, end: str, gap: int) -> DataFrame:
+    """Number the groups of rows that lie more than `gap` apart."""
+    along = Window.partitionBy(*keys).orderBy(begin, end)
+    apart = F.col(begin) > F.max(end).over(along.rowsBetween(Window.unboundedPreceding, -1)) + gap
+    marked = rows.withColumn(name, F.coalesce(apart, F.lit(True)).cast("int"))
+    return marked.withColumn(name, F.sum(name).over(along.rowsBetween(Window.unboundedPreceding, 0)))
+
+
 def passages(docs: DataFrame, texts: dict[str, str] = TEXTS) -> DataFrame:
     """Passages of licence texts in documents (row_key, text): row_key, label,
     first_word, last_word, and cover, the share of the licence that is there."""
@@ -79,11 +87,12 @@ def passages(docs: DataFrame, texts: dict[str, str] = TEXTS) -> DataFrame:
     hits = hits.join(F.broadcast(places), "gram")  # a few rows for each word of `texts`
     diagonals = hits.groupBy("row_key", "label", (F.col("at") - F.col("place")).alias("diagonal"), F.floor(F.col("at") / GAP).alias("stretch")).agg(
         F.min("at").alias("low"), F.max("at").alias("high"), F.count_distinct("place").alias("votes"))
-    along = Window.partitionBy("row_key", "label").orderBy("low", "diagonal")
-    earlier = along.rowsBetween(Window.unboundedPreceding, -1)
-    apart = (F.col("low") > F.max("high").over(earlier) + GAP) | (F.abs(F.col("diagonal") - F.lag("diagonal").over(along)) > NEAR)
-    merged = diagonals.withColumn("passage", F.sum(F.coalesce(apart, F.lit(True)).cast("int")).over(along.rowsBetween(Window.unboundedPreceding, 0)))
-    found = merged.groupBy("row_key", "label", "passage").agg(F.min("low").alias("low"), F.max("high").alias("high"), F.sum("votes").alias("votes"))
+    # First apart by place, then by diagonal, so that a hit on a far diagonal can't split a
+    # passage; then by place again, for what such hits alone held together.
+    areas = _numbered(diagonals, "area", ["row_key", "label"], "low", "high", GAP)
+    strips = _numbered(areas, "strip", ["row_key", "label", "area"], "diagonal", "diagonal", NEAR)
+    merged = _numbered(strips, "passage", ["row_key", "label", "area", "strip"], "low", "high", GAP)
+    found = merged.groupBy("row_key", "label", "area", "strip", "passage").agg(F.min("low").alias("low"), F.max("high").alias("high"), F.sum("votes").alias("votes"))
     real = found.join(F.broadcast(sizes), "label").where(
         (F.col("votes") >= MIN_COVER * (F.col("high") - F.col("low") + 1)) & (F.col("votes") >= F.least(F.lit(MIN_PLACES), F.col("places") / 2)))
     return real.select("row_key", "label", F.col("low").cast("long").alias("first_word"), (F.col("high") + GRAM - 1).cast("long").alias("last_word"),
