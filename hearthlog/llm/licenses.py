@@ -21,33 +21,61 @@ PHRASES = {
     "cc by": "cc-by",
     "mit license": "mit",
 }
-#: Words of each licence or its usual notice.
+#: All words of each licence, or of its usual notice if the licence is long.
 TEXTS = {
     "mit": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
-    "documentation files the software to deal in the software without restriction including without limitation the rights "
-    "to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to "
-    "whom the software is furnished to do so subject to the following conditions the above copyright notice and this "
-    "permission notice shall be included in all copies or substantial portions of the software",
-    "apache": "licensed under the apache license version 2 0 the license you may not use this file except in compliance "
-    "with the license you may obtain a copy of the license at http www apache org licenses license 2 0 unless required by "
+    "documentation files the software to deal in the software without restriction including without limitation the "
+    "rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit "
+    "persons to whom the software is furnished to do so subject to the following conditions the above copyright "
+    "notice and this permission notice shall be included in all copies or substantial portions of the software the "
+    "software is provided as is without warranty of any kind express or implied including but not limited to the "
+    "warranties of merchantability fitness for a particular purpose and noninfringement in no event shall the authors "
+    "or copyright holders be liable for any claim damages or other liability whether in an action of contract tort or "
+    "otherwise arising from out of or in connection with the software or the use or other dealings in the software",
+    "apache": "licensed under the apache license version 2 0 the license you may not use this file except in compliance with "
+    "the license you may obtain a copy of the license at http www apache org licenses license 2 0 unless required by "
     "applicable law or agreed to in writing software distributed under the license is distributed on an as is basis "
-    "without warranties or conditions of any kind either express or implied",
-    "gpl": "this program is free software you can redistribute it and or modify it under the terms of the gnu general "
-    "public license as published by the free software foundation either version 3 of the license or at your option any "
-    "later version this program is distributed in the hope that it will be useful but without any warranty without even "
-    "the implied warranty of merchantability or fitness for a particular purpose",
+    "without warranties or conditions of any kind either express or implied see the license for the specific language "
+    "governing permissions and limitations under the license",
+    "gpl": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public "
+    "license as published by the free software foundation either version 3 of the license or at your option any later "
+    "version this program is distributed in the hope that it will be useful but without any warranty without even the "
+    "implied warranty of merchantability or fitness for a particular purpose see the gnu general public license for "
+    "more details you should have received a copy of the gnu general public license along with this program if not "
+    "see https www gnu org licenses",
     "bsd": "redistribution and use in source and binary forms with or without modification are permitted provided that the "
     "following conditions are met redistributions of source code must retain the above copyright notice this list of "
     "conditions and the following disclaimer redistributions in binary form must reproduce the above copyright notice "
-    "this list of conditions and the following disclaimer in the documentation and or other materials provided with the "
-    "distribution",
+    "this list of conditions and the following disclaimer in the documentation and or other materials provided with "
+    "the distribution neither the name of the copyright holder nor the names of its contributors may be used to "
+    "endorse or promote products derived from this software without specific prior written permission this software "
+    "is provided by the copyright holders and contributors as is and any express or implied warranties including but "
+    "not limited to the implied warranties of merchantability and fitness for a particular purpose are disclaimed in "
+    "no event shall the copyright holder or contributors be liable for any direct indirect incidental special "
+    "exemplary or consequential damages including but not limited to procurement of substitute goods or services loss "
+    "of use data or profits or business interruption however caused and on any theory of liability whether in "
+    "contract strict liability or tort including negligence or otherwise arising in any way out of the use of this "
+    "software even if advised of the possibility of such damage",
     "isc": "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby "
-    "granted provided that the above copyright notice and this permission notice appear in all copies",
+    "granted provided that the above copyright notice and this permission notice appear in all copies the software is "
+    "provided as is and the author disclaims all warranties with regard to this software including all implied "
+    "warranties of merchantability and fitness in no event shall the author be liable for any special direct indirect "
+    "or consequential damages or any damages whatsoever resulting from loss of use data or profits whether in an "
+    "action of contract negligence or other tortious action arising out of or in connection with the use or "
+    "performance of this software",
     "mpl": "this source code form is subject to the terms of the mozilla public license v 2 0 if a copy of the mpl was not "
     "distributed with this file you can obtain one at http mozilla org mpl 2 0",
-    "unlicense": "this is free and unencumbered software released into the public domain anyone is free to copy modify "
-    "publish use compile sell or distribute this software either in source code form or as a compiled binary for any "
-    "purpose commercial or non commercial and by any means",
+    "unlicense": "this is free and unencumbered software released into the public domain anyone is free to copy modify publish use "
+    "compile sell or distribute this software either in source code form or as a compiled binary for any purpose "
+    "commercial or non commercial and by any means in jurisdictions that recognize copyright laws the author or "
+    "authors of this software dedicate any and all copyright interest in the software to the public domain we make "
+    "this dedication for the benefit of the public at large and to the detriment of our heirs and successors we "
+    "intend this dedication to be an overt act of relinquishment in perpetuity of all present and future rights to "
+    "this software under copyright law the software is provided as is without warranty of any kind express or implied "
+    "including but not limited to the warranties of merchantability fitness for a particular purpose and "
+    "noninfringement in no event shall the authors be liable for any claim damages or other liability whether in an "
+    "action of contract tort or otherwise arising from out of or in connection with the software or the use or other "
+    "dealings in the software",
     "cc-by": "this work is licensed under a creative commons attribution 4 0 international license",
     "reserved": "all rights reserved",
 }
@@ -95,6 +123,11 @@ def passages(docs: DataFrame, texts: dict[str, str] = TEXTS) -> DataFrame:
     found = merged.groupBy("row_key", "label", "area", "strip", "passage").agg(F.min("low").alias("low"), F.max("high").alias("high"), F.sum("votes").alias("votes"))
     real = found.join(F.broadcast(sizes), "label").where(
         (F.col("votes") >= MIN_COVER * (F.col("high") - F.col("low") + 1)) & (F.col("votes") >= F.least(F.lit(MIN_PLACES), F.col("places") / 2)))
+    # Licences share clauses: inside a longer passage of one, those of others don't count.
+    before = Window.partitionBy("row_key").orderBy("low", F.desc("high"), F.desc("votes")).rowsBetween(Window.unboundedPreceding, -1)
+    alike = Window.partitionBy("row_key", "low", "high", "votes")
+    real = real.withColumn("inside", F.coalesce(F.max("high").over(before) >= F.col("high"), F.lit(False)))
+    real = real.withColumn("inside", F.min("inside").over(alike)).where(~F.col("inside"))
     return real.select("row_key", "label", F.col("low").cast("long").alias("first_word"), (F.col("high") + GRAM - 1).cast("long").alias("last_word"),
                        F.least(F.lit(1.0), F.col("votes") / F.col("places")).alias("cover"))
 
