@@ -116,7 +116,8 @@ def difference(lengths: list[int], windows: int) -> list[list[int]]:
 
 def fill(pieces: list[Piece], capacity: int, last: bool) -> tuple[list[list[Piece]], list[Piece]]:
     """Windows of at most `capacity` tokens, and the pieces that are left over.
-    All windows are full but for the last time, when one more takes the rest."""
+    All windows are full but for the last time, when one more is dealt out, and all
+    together have room for less than a window."""
     total = sum(p.length for p in pieces)
     count = -(-total // capacity) if last else total // capacity
     if not count:
@@ -198,8 +199,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id
     document's tokens end with `end_id`; a null or empty text has that one alone.
     Returns for each piece doc_id, start (tokens of the document before it),
     length, ids (little-endian 32-bit integers), doc_tokens, sequence_id and
-    offset (its place in the sequence). Only the last sequence of a task can have
-    room. Null and repeated ids are kept as they are, one document for each row.
+    offset (its place in the sequence). Only the last batch of a task has room, less
+    than a sequence in all. Null and repeated ids are kept as they are, one document for each row.
     """
     kind = dict(docs.dtypes)["doc_id"]
     rows = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
