@@ -12,6 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthlog.llm.lexical import best_documents
 from hearthlog.llm.licenses import scan_licenses
 from hearthlog.llm.main_text import extract_main_text
 from hearthlog.llm.mixing import draw_mix
@@ -21,6 +22,7 @@ from hearthlog.llm.packing import pack_documents
 from hearthlog.llm.quality import assess
 from hearthlog.llm.sharding import place
 from hearthlog.llm.surrogates import replace_personal_data
+from hearthlog.llm.top_scores import top_scores
 from hearthlog.llm.url_filter import judge
 from hearthlog.tables import read_table
 
@@ -102,3 +104,13 @@ def private_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which pages may be used, by their URLs?"""
     return judge(read_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES)
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which ten documents answer each benchmark item best, by the words they share?"""
+    return best_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def highest_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which ten vectors have the highest inner product with every hundredth one?"""
+    return top_scores(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
