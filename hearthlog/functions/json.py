@@ -18,11 +18,12 @@ def parse(text: Column) -> Column:
     """JSON text to VARIANT; NULL for text that is not one valid JSON value.
 
     The parser stops after the first value and ignores what follows. The text is
-    therefore parsed as the first of two items, the second being its length: text
-    after the value breaks the list, or puts another item in second place.
+    therefore parsed as the first of two items, the second being a hash of the text:
+    text after the value breaks the list, or puts another item in second place.
     """
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.length(text).cast("string"), F.lit("]")))
-    alone = lambda v: F.try_variant_get(v, "$[1]", "long").eqNullSafe(F.length(text)) & F.try_variant_get(v, "$[2]", "variant").isNull()
+    own = F.xxhash64(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), own.cast("string"), F.lit("]")))
+    alone = lambda v: F.try_variant_get(v, "$[1]", "long").eqNullSafe(own) & F.try_variant_get(v, "$[2]", "variant").isNull()
     return F.transform(F.array(pair), lambda v: F.when(alone(v), F.try_variant_get(v, "$[0]", "variant")))[0]
 
 
@@ -31,8 +32,10 @@ def with_parsed(df: DataFrame, text: str, name: str) -> DataFrame:
 
     The parse runs inside a one-element generator so that filters on values
     derived from it stay above it; pushed below a plain projection, a filter
-    would repeat the parse once per reference.
+    would repeat the parse once per reference. An object may repeat a key, the last one
+    then counts; Spark needs a setting for that, which is turned on for the session.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return df.select("*", F.inline(F.array(F.struct(parse(F.col(text)).alias(name)))))
 
 
@@ -78,6 +81,15 @@ def as_json(v: Column) -> Column:
     return F.to_json(v)
 
 
+def payload_identity(text: Column) -> Column:
+    """Text that is equal for payload objects of equal content: key order doesn't
+    matter, nor how a number is written."""
+    exact = lambda v: F.coalesce(v.try_cast("decimal(38,18)").cast("string"), v.try_cast("double").cast("string"))
+    value = lambda v: F.when(is_number(v), F.concat(F.lit("#"), exact(v))).otherwise(F.to_json(v))
+    entries = F.map_entries(F.from_json(text, "map<string,variant>"))
+    return F.coalesce(F.to_json(F.array_sort(F.transform(entries, lambda e: F.struct(e["key"], value(e["value"]).alias("value"))))), text)
+
+
 def nonempty_object_text(v: Column) -> Column:
     """JSON text of an object value, NULL when absent, JSON null or empty."""
     m = v.try_cast("map<string,variant>")

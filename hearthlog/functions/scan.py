@@ -195,6 +195,21 @@ class OrderedScan:
         return joined.select(*df.columns, *outs)
 
 
+def with_latest(rows: DataFrame, marks: DataFrame, keys: list[str], chunk_seconds: int | None) -> DataFrame:
+    """Each row with ``mark``: that of the last of ``marks`` at or before its time.
+
+    Both tables have ``keys`` and ``at``, the time in microseconds. ``marks`` also has
+    ``tie``, which orders marks of equal time, and the value ``mark``. One ordered scan
+    reads both tables, so there is no range join, and a busy key is spread over its
+    time chunks.
+    """
+    both = rows.withColumn("_kind", F.lit(1)).unionByName(marks.withColumn("_kind", F.lit(0)), allowMissingColumns=True)
+    both = both.withColumn("_span", bucket(F.col("at"), chunk_seconds and chunk_seconds * 1_000_000))
+    scan = OrderedScan(keys, ["at", "_kind", "tie"], "_span" if chunk_seconds else None)
+    filled = scan.apply(both, ScanOps(fill={"_latest": F.col("mark")}))
+    return filled.where(F.col("_kind") == 1).select(*rows.columns, F.col("_latest").alias("mark"))
+
+
 def bucket(value: Column, width: float | None) -> Column:
     """Chunk number of a numeric column: whole multiples of ``width``."""
     if not width:

@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthlog.operators import activity, alerts, dedupe, flatten, health, payload, reports, requests, state
-from hearthlog.sources import archive, feeds, frames, listings, responses
+from hearthlog.operators import activity, alerts, dedupe, flatten, health, payload, reconcile, reports, requests, runs, state
+from hearthlog.plans import store
+from hearthlog.sources import archive, feeds, listings, responses
 from hearthlog.tables import (
     API_RESPONSES,
     APPLIANCE_LISTINGS,
@@ -49,22 +50,6 @@ def _support(spark, d):
 
 
 # Ingest ---------------------------------------------------------------------
-def read_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return archive.read_event_log(_lines(spark, data_dir))
-
-
-def decode_stream_frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    return frames.decode_stream_frames(_frames(spark, data_dir))
-
-
-def wrap_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return responses.wrap_responses(_responses(spark, data_dir))
-
-
-def appliance_registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _registry(spark, data_dir)
-
-
 def registry_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.registry_changes(_listings(spark, data_dir))
 
@@ -77,20 +62,10 @@ def classify_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.classify_envelopes(_lines(spark, data_dir))
 
 
-def flatten_payload(spark: SparkSession, data_dir: str) -> DataFrame:
-    return flatten.flatten_payload(archive.archive_envelopes(_lines(spark, data_dir)))
-
-
 def to_event_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten.to_event_rows(archive.archive_envelopes(_lines(spark, data_dir)))
 
 
-def reject_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feeds.reject_malformed(
-        _lines(spark, data_dir), _frames(spark, data_dir), _responses(spark, data_dir), _listings(spark, data_dir)
-    )
-
-
 def archive_event_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedupe.archive_event_rows(archive.archive_envelopes(_lines(spark, data_dir)))
 
@@ -271,6 +246,31 @@ def feed_health(spark: SparkSession, data_dir: str, as_of: float = 1759104000.0)
     return health.feed_health(_frames(spark, data_dir), _listings(spark, data_dir), _registry(spark, data_dir), as_of)
 
 
+def feed_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
+    return health.feed_uptime(_frames(spark, data_dir))
+
+
+# Program runs --------------------------------------------------------------------
+def peak_concurrent_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runs.peak_concurrent_runs(_events(spark, data_dir))
+
+
+def session_health_by_program(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runs.session_health_by_program(_events(spark, data_dir))
+
+
+def live_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event table of the live capture, as the continuous watch builds it."""
+    envelopes = feeds.feed_envelopes(_frames(spark, data_dir), _responses(spark, data_dir))
+    return store.first_arrivals(store.event_rows_from_envelopes(envelopes, feeds.arrival_order()), 4)
+
+
+def reconcile_event_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored events against the archive and against the live capture."""
+    return reconcile.reconcile_event_copies(
+        {"store": _events(spark, data_dir), "archive": dedupe_events(spark, data_dir), "capture": live_events(spark, data_dir)})
+
+
 def flagship(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which programs ran on each appliance, and when: sessions of the
     archive merged onto the stored event table."""

@@ -8,8 +8,12 @@ wins.
 
 from __future__ import annotations
 
+import json
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hearthlog.functions import json as J
 from hearthlog.functions.time import epoch_to_timestamp
@@ -87,27 +91,56 @@ def with_entries(env: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFram
     return staged.withColumn("entries", J.last_wins(F.col("_raw_entries"))).drop("_raw_entries")
 
 
-def flatten_payload(env: DataFrame, id_col: str = "line_id", profile: Profile = DEFAULT_PROFILE) -> DataFrame:
-    """One row per envelope and payload key, as text and as typed JSON."""
-    flat = with_entries(env, profile).where(F.col("entries").isNotNull())
-    return flat.select(id_col, F.explode("entries").alias("e")).select(
-        id_col,
-        F.col("e.key").alias("key"),
-        J.as_text(F.col("e.value")).alias("value_text"),
-        J.as_json(F.col("e.value")).alias("value_json"),
-    )
+def judged_payloads(judged: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Adds ``entries`` to judged envelopes, and a ``reason`` to those that no rule
+    accepts. Rows without an event are no envelopes and keep theirs."""
+    flat = with_entries(judged, profile)
+    bad = F.when(F.col("event").isNotNull() & F.col("entries").isNull(), F.lit("bad_payload"))
+    return flat.withColumn("reason", F.coalesce("reason", bad))
 
 
-def flatten_rejects(env: DataFrame, source: str, id_col: str, item_col: str | None = None,
-                    profile: Profile = DEFAULT_PROFILE) -> DataFrame:
-    flat = with_entries(env, profile).where(F.col("entries").isNull())
-    item = F.col(item_col) if item_col else F.lit(0)
-    return flat.select(
-        F.lit(source).alias("source"),
-        F.col(id_col).cast("long").alias("source_id"),
-        item.cast("int").alias("item"),
-        F.lit("bad_payload").alias("reason"),
-    )
+class _Number(str):
+    """A number as it stands in a JSON text."""
+
+
+@F.pandas_udf(T.MapType(T.StringType(), T.StringType()))
+def _written_numbers(lines: pd.Series) -> pd.Series:
+    """The numbers with a fraction or exponent in the payload of archive lines, by key
+    and as written."""
+
+    def numbers(line: str | None) -> dict[str, str] | None:
+        data = json.loads(line, parse_float=_Number).get("data") if line else None
+        if not isinstance(data, dict):
+            return None
+        lists = [data[name] for name in ("items", "status", "settings", "options") if isinstance(data.get(name), list)]
+        items = [item for listed in [*lists, [data]] for item in listed if isinstance(item, dict)]
+        return {item["key"]: str(item["value"]) for item in items if isinstance(item.get("value"), _Number) and isinstance(item.get("key"), str)}
+
+    return lines.map(numbers)
+
+
+#: A number that loses its form when Spark parses it: zeros at the end, or an exponent.
+_REWRITTEN = r"[:,\[]\s*-?\d+(?:\.\d*0(?!\d)|(?:\.\d+)?[eE])"
+
+
+def with_payload(flat: DataFrame) -> DataFrame:
+    """Adds ``payload``, the entries as ``array<struct<key, value_text, value_json>>``.
+
+    The text of a number is the one in the archive ``line``. Only accepted lines with a
+    number that Spark would rewrite are parsed for it again.
+    """
+    asked = F.when(F.col("entries").isNotNull() & F.col("line").rlike(_REWRITTEN), F.col("line"))
+    own = lambda e: F.try_element_at("_written", e["key"])
+    same = lambda e: own(e).try_cast("double") == e["value"].try_cast("double")
+    payload = F.transform("entries", lambda e: F.struct(
+        e["key"].alias("key"), F.when(same(e), own(e)).otherwise(J.as_text(e["value"])).alias("value_text"), J.as_json(e["value"]).alias("value_json")))
+    return flat.withColumn("_written", _written_numbers(asked)).withColumn("payload", payload).drop("_written")
+
+
+def flatten_payload(env: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """One row per archive envelope and payload key, as text and as typed JSON."""
+    flat = with_entries(env, profile).where(F.col("entries").isNotNull())
+    return with_payload(flat).select("line_id", F.inline_outer("payload")).where("key is not null")
 
 
 def event_row_columns() -> list[Column]:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthlog.functions.scan import OrderedScan, ScanOps, bucket
+from hearthlog.functions.time import MICROS_PER_DAY, epoch_to_micros
 from hearthlog.profile import DEFAULT_PROFILE, EVENT_KINDS, Profile
 
 # Kinds that get a zero row for every registered appliance: all but KEEP-ALIVE,
@@ -76,6 +77,44 @@ def feed_silences(frames: DataFrame, profile: Profile = DEFAULT_PROFILE, chunked
     return gaps_with_counts(gaps)
 
 
+def feed_stretches(frames: DataFrame, profile: Profile = DEFAULT_PROFILE, chunked: bool = True) -> DataFrame:
+    """(feed_id, begin, end, silent) in microseconds: the time between each row of a
+    feed and the one before it. A feed's first row has no stretch before it: its begin is
+    NULL. A stretch is silent if it is longer than the silence timeout."""
+    rows = frames.select("feed_id", epoch_to_micros(F.col("received_at")).alias("end"), "frame_id")
+    rows = rows.withColumn("_chunk", bucket(F.col("end"), profile.scan_chunk_s * 1_000_000 if chunked else None))
+    scan = OrderedScan(["feed_id"], ["end", "frame_id"], "_chunk" if chunked else None)
+    silent = F.col("end") - F.col("begin") > int(profile.feed_silence_s * 1_000_000)
+    return scan.apply(rows, ScanOps(prev={"begin": F.col("end")})).select("feed_id", "begin", "end", silent.alias("silent"))
+
+
+def feed_uptime(frames: DataFrame, profile: Profile = DEFAULT_PROFILE, chunked: bool = True) -> DataFrame:
+    """Per feed and UTC day, from its first row to its last: connected and silent
+    seconds, silences, and the connected share.
+
+    Stretches between rows are judged whole and then split at midnight, so a silence
+    counts in every day that it covers, also in days without rows.
+    """
+    day = lambda at: F.floor(at / MICROS_PER_DAY)
+    stretches = feed_stretches(frames, profile, chunked)
+    days = F.explode(F.sequence(day(F.coalesce("begin", "end")), day(F.col("end"))))
+    split = stretches.select("*", days.alias("_day"))
+    within = F.least("end", (F.col("_day") + 1) * MICROS_PER_DAY) - F.greatest("begin", F.col("_day") * MICROS_PER_DAY)
+    split = split.select("feed_id", "_day", "silent", F.when(F.col("begin").isNotNull(), within).otherwise(0).alias("_us"))
+    total = lambda silent: F.sum(F.when(F.coalesce("silent", F.lit(False)) == silent, F.col("_us")).otherwise(0))
+    sums = split.groupBy("feed_id", "_day").agg(
+        total(False).alias("_connected"), total(True).alias("_silent"), F.count_if(F.col("silent") & (F.col("_us") > 0)).alias("silences"))
+    known = F.col("_connected") + F.col("_silent")
+    return sums.select(
+        "feed_id",
+        F.date_from_unix_date(F.col("_day").cast("int")).alias("day"),
+        (F.col("_connected") / 1e6).alias("connected_seconds"),
+        (F.col("_silent") / 1e6).alias("silent_seconds"),
+        "silences",
+        F.when(known > 0, F.col("_connected") / known).alias("uptime"),
+    )
+
+
 def gaps_with_counts(gaps: DataFrame) -> DataFrame:
     per_feed = gaps.groupBy("feed_id").agg(F.count(F.lit(1)).alias("n_gaps_in_feed"))
     return gaps.join(per_feed, "feed_id")

@@ -31,9 +31,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hearthlog.functions.scan import ScanOps, event_scan, time_chunk
+from hearthlog.functions.scan import ScanOps, event_scan, time_chunk, with_latest
 from hearthlog.functions.time import epoch_to_micros
-from hearthlog.profile import DEFAULT_PROFILE, REQUEST_TYPES, Profile
+from hearthlog.profile import DEFAULT_PROFILE, REQUEST_KINDS, REQUEST_TYPES, Profile
+from hearthlog.sources.responses import with_outcomes
 
 SEQ = {name: i + 1 for i, name in enumerate(REQUEST_TYPES)}
 
@@ -387,6 +388,29 @@ def follow_up_plan(events: DataFrame, registry: DataFrame, support: DataFrame,
     return kept.select("appliance_id", "request", "timestamp", "event", "seq")
 
 
+def follow_up_answers(plan: DataFrame, responses: DataFrame, profile: Profile = DEFAULT_PROFILE, chunked: bool = True) -> DataFrame:
+    """Each planned request with its answer: when it came, after how many seconds, and
+    its outcome. All three are NULL for an unanswered request.
+
+    An answer belongs to the last request of its appliance and type planned by then, and
+    of several answers the first counts. Requests planned for the same moment share one.
+    """
+    kinds = F.create_map(*(F.lit(x) for name in REQUEST_TYPES for x in (REQUEST_KINDS[name], name)))
+    answers = with_outcomes(responses.where(F.col("request").isin(*REQUEST_KINDS.values()))).select(
+        "appliance_id", kinds[F.col("request")].alias("request"), epoch_to_micros(F.col("received_at")).alias("at"), "received_at", "response_id", "outcome")
+    planned = plan.select("appliance_id", "request", F.unix_micros("timestamp").alias("at")).distinct().select(
+        "*", F.lit(0).alias("tie"), F.col("at").alias("mark"))
+    placed = with_latest(answers, planned, ["appliance_id", "request"], profile.scan_chunk_s if chunked else None)
+    first = placed.where("mark is not null").groupBy("appliance_id", "request", F.timestamp_micros("mark").alias("timestamp")).agg(
+        F.min(F.struct("received_at", "response_id", "at", "outcome")).alias("answer"))
+    return plan.join(first, ["appliance_id", "request", "timestamp"], "left").select(
+        "appliance_id", "request", "timestamp", "event",
+        F.timestamp_micros("answer.at").alias("answered_at"),
+        ((F.col("answer.at") - F.unix_micros("timestamp")) / 1e6).alias("wait_seconds"),
+        "answer.outcome",
+    )
+
+
 def unregistered_triggers(triggers: DataFrame, registry: DataFrame) -> DataFrame:
     """Trigger rows whose appliance is in no feed's registry."""
     return triggers.join(registry.select("appliance_id"), "appliance_id", "left_anti")

@@ -11,6 +11,8 @@ ENVELOPE_KEYS = ("appliance_id", "event", "timestamp", "data", "error")
 
 # Status of a line after parsing.
 EMPTY, UNTIMED, UNPARSABLE, VALID = "empty", "untimed", "unparsable", "valid"
+# A line that Spark can't hold as parsed JSON, though it may be valid.
+TOO_LARGE, SIZE_LIMIT = "too_large", 128 * 1024 * 1024
 
 
 def payload_text(v):
@@ -78,18 +80,26 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         J.get(F.col("_v"), "$.timestamp", "double").alias("timestamp"),
         payload_value(data_v).alias("data_v"),
         payload_value(error_v).alias("error_v"),
+        J.as_json(F.col("_v")).alias("value"),
     )
 
 
+def judged_lines(lines: DataFrame) -> DataFrame:
+    """The lines that aren't skipped, as envelopes, with ``reason``: NULL for a valid
+    line, else why it is rejected. ``value`` is the same for equal JSON values."""
+    reason = F.when(F.col("status") == UNPARSABLE, F.when(F.octet_length("line") > SIZE_LIMIT, TOO_LARGE).otherwise(UNPARSABLE))
+    return parse_lines(lines).where(F.col("status").isin(VALID, UNPARSABLE)).select(
+        "*", F.lit("archive_lines").alias("source"), F.col("line_id").alias("source_id"), F.lit(0).alias("item"), reason.alias("reason"))
+
+
 def archive_envelopes(lines: DataFrame) -> DataFrame:
     """Valid envelopes of the archive, replays included, with VARIANT payloads."""
-    return parse_lines(lines).where(F.col("status") == VALID).drop("status", "line")
+    return parse_lines(lines).where(F.col("status") == VALID).drop("status", "value")
 
 
-def read_event_log(lines: DataFrame) -> DataFrame:
-    """Typed envelopes of the archive: payloads and errors as JSON text."""
-    env = archive_envelopes(lines)
-    return env.select(
+def log_columns() -> list:
+    """Columns of the event log: payloads and errors as JSON text."""
+    return [
         "line_id",
         "file_name",
         "line_no",
@@ -98,21 +108,12 @@ def read_event_log(lines: DataFrame) -> DataFrame:
         "timestamp",
         J.as_json(F.col("data_v")).alias("data"),
         J.as_json(F.col("error_v")).alias("error"),
-    )
+    ]
 
 
-def archive_rejects(lines: DataFrame) -> DataFrame:
-    """Archive lines that are neither valid nor skippable."""
-    return (
-        parse_lines(lines)
-        .where(F.col("status") == UNPARSABLE)
-        .select(
-            F.lit("archive_lines").alias("source"),
-            F.col("line_id").alias("source_id"),
-            F.lit(0).alias("item"),
-            F.lit("unparsable").alias("reason"),
-        )
-    )
+def read_event_log(lines: DataFrame) -> DataFrame:
+    """Typed envelopes of the archive."""
+    return archive_envelopes(lines).select(*log_columns())
 
 
 def error_key(error_v):

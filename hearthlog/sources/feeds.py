@@ -6,14 +6,16 @@ responses, then frame_id or response_id, then frame_index.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthlog.operators.flatten import flatten_rejects
+from hearthlog.operators.flatten import judged_payloads
 from hearthlog.sources import frames as frame_source
 from hearthlog.sources import listings as listing_source
 from hearthlog.sources import responses as response_source
-from hearthlog.sources.archive import archive_envelopes, archive_rejects
+from hearthlog.sources.archive import judged_lines
 from hearthlog.profile import DEFAULT_PROFILE, Profile
 
 ENVELOPE_COLUMNS = [
@@ -73,29 +75,23 @@ def arrival_order() -> list:
     return [F.col("received_at"), rank, F.col("source_id"), F.col("item")]
 
 
+REJECT_COLUMNS = ["source", "source_id", "item", "reason"]
+
+
 def reject_malformed(lines: DataFrame | None, frames: DataFrame | None, responses: DataFrame | None,
                      listings: DataFrame | None, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
-    """Every rejected unit of every source, each with its reason."""
-    parts = []
+    """Every rejected unit of every source, each with its reason. Each source is parsed
+    once, and what can be read is flattened in the same pass."""
+    judged = []
     if lines is not None:
-        parts.append(archive_rejects(lines))
-        parts.append(flatten_rejects(archive_envelopes(lines), "archive_lines", "line_id", profile=profile))
+        judged.append(judged_payloads(judged_lines(lines), profile))
     if frames is not None:
-        parts.append(frame_source.frame_rejects(frames))
-        parts.append(
-            flatten_rejects(frame_source.frame_envelopes(frames), "stream_frames", "frame_id", "frame_index", profile)
-        )
+        judged.append(judged_payloads(frame_source.judged_frames(frames), profile))
     if responses is not None:
-        parts.append(response_source.response_rejects(responses, profile))
-        parts.append(
-            flatten_rejects(response_source.response_envelopes(responses), "api_responses", "response_id", profile=profile)
-        )
+        judged.append(judged_payloads(response_source.judged_responses(responses, profile), profile))
     if listings is not None:
-        parts.append(listing_source.listing_rejects(listings))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        judged.append(listing_source.judged_listings(listings))
+    return reduce(DataFrame.union, (part.where("reason is not null").select(*REJECT_COLUMNS) for part in judged))
 
 
 class MalformedInput(Exception):

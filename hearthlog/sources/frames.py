@@ -69,46 +69,35 @@ def parse_frames(chunks: DataFrame) -> DataFrame:
     )
 
 
-def frame_envelopes(chunks: DataFrame) -> DataFrame:
-    """Decoded frames as envelopes; the time of receipt is the timestamp."""
-    return (
-        parse_frames(chunks)
-        .where(F.col("status") == "valid")
-        .select(
-            "frame_id",
-            "frame_index",
-            "feed_id",
-            "received_at",
-            "event",
-            "appliance_id",
-            F.col("received_at").alias("timestamp"),
-            "data_v",
-            F.lit(None).cast("variant").alias("error_v"),
-        )
-    )
-
-
-def decode_stream_frames(chunks: DataFrame) -> DataFrame:
-    env = frame_envelopes(chunks)
-    return env.select(
+def judged_frames(chunks: DataFrame) -> DataFrame:
+    """Every frame as an envelope, with ``reason``: NULL for a valid frame, else why it
+    is rejected. The time of receipt is the timestamp."""
+    return parse_frames(chunks).select(
         "frame_id",
         "frame_index",
         "feed_id",
         "received_at",
         "event",
         "appliance_id",
-        J.as_json(F.col("data_v")).alias("data"),
+        F.col("received_at").alias("timestamp"),
+        "data_v",
+        F.lit(None).cast("variant").alias("error_v"),
+        F.lit("stream_frames").alias("source"),
+        F.col("frame_id").alias("source_id"),
+        F.col("frame_index").alias("item"),
+        F.when(F.col("status") != "valid", F.col("status")).alias("reason"),
     )
 
 
-def frame_rejects(chunks: DataFrame) -> DataFrame:
-    return (
-        parse_frames(chunks)
-        .where(F.col("status") != "valid")
-        .select(
-            F.lit("stream_frames").alias("source"),
-            F.col("frame_id").alias("source_id"),
-            F.col("frame_index").alias("item"),
-            F.col("status").alias("reason"),
-        )
-    )
+def frame_envelopes(chunks: DataFrame) -> DataFrame:
+    """The valid frames as envelopes."""
+    return judged_frames(chunks).where("reason is null").drop("source", "source_id", "item", "reason")
+
+
+def decoded_columns() -> list:
+    """Columns of a decoded frame."""
+    return ["frame_id", "frame_index", "feed_id", "received_at", "event", "appliance_id", J.as_json(F.col("data_v")).alias("data")]
+
+
+def decode_stream_frames(chunks: DataFrame) -> DataFrame:
+    return frame_envelopes(chunks).select(*decoded_columns())

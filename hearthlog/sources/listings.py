@@ -24,13 +24,20 @@ def parse_listings(listings: DataFrame) -> DataFrame:
     return staged.select(*listings.columns, status.alias("status"), apps.alias("appliances"))
 
 
+def judged_listings(listings: DataFrame) -> DataFrame:
+    """Every listing with its ``appliances`` and ``reason``: NULL for a usable one, else
+    why it is rejected."""
+    return parse_listings(listings).select(
+        "*", F.lit("appliance_listings").alias("source"), F.col("listing_id").alias("source_id"), F.lit(0).alias("item"),
+        F.when(F.col("status") != "usable", F.col("status")).alias("reason"))
+
+
 def usable_listings(listings: DataFrame) -> DataFrame:
     return parse_listings(listings).where(F.col("status") == "usable")
 
 
-def listing_members(listings: DataFrame) -> DataFrame:
+def listing_members(usable: DataFrame) -> DataFrame:
     """One row per distinct appliance of each usable listing (first entry wins)."""
-    usable = usable_listings(listings)
     exploded = usable.select(
         "listing_id", "feed_id", "received_at", F.posexplode("appliances").alias("pos", "app")
     ).where(F.col("app.haId").isNotNull())
@@ -40,41 +47,31 @@ def listing_members(listings: DataFrame) -> DataFrame:
 
 
 def appliance_registry(listings: DataFrame) -> DataFrame:
+    return registry_of(usable_listings(listings))
+
+
+def registry_of(usable: DataFrame) -> DataFrame:
     """Appliances of the latest usable listing of each feed, with their type.
 
     Latest means the greatest received_at, ties broken by listing_id. The
     listing table holds a few rows per feed, so this is a small aggregation.
     """
-    usable = usable_listings(listings)
     latest = usable.groupBy("feed_id").agg(
         F.max_by("listing_id", F.struct("received_at", "listing_id")).alias("listing_id")
     )
-    members = listing_members(listings)
+    members = listing_members(usable)
     return members.join(latest, ["feed_id", "listing_id"], "left_semi").select(
         "feed_id", "appliance_id", "appliance_type", F.col("received_at").alias("listed_at")
     )
 
 
-def listing_rejects(listings: DataFrame) -> DataFrame:
-    return (
-        parse_listings(listings)
-        .where(F.col("status") != "usable")
-        .select(
-            F.lit("appliance_listings").alias("source"),
-            F.col("listing_id").alias("source_id"),
-            F.lit(0).alias("item"),
-            F.col("status").alias("reason"),
-        )
-    )
-
-
 def registry_changes(listings: DataFrame) -> DataFrame:
     """Appliances added to or removed from each feed between consecutive
     usable listings. The first usable listing adds all its appliances."""
-    usable = usable_listings(listings).select("feed_id", "listing_id", "received_at")
+    usable = usable_listings(listings)
     w = Window.partitionBy("feed_id").orderBy("received_at", "listing_id")
     seq = usable.select("feed_id", "listing_id", "received_at", F.lag("listing_id").over(w).alias("prev_listing_id"))
-    members = listing_members(listings).select("listing_id", "appliance_id")
+    members = listing_members(usable).select("listing_id", "appliance_id")
     current = seq.join(members, "listing_id")
     previous = members.select(F.col("listing_id").alias("prev_listing_id"), "appliance_id")
     added = current.join(previous, ["prev_listing_id", "appliance_id"], "left_anti").select(

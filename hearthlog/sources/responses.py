@@ -35,37 +35,13 @@ def parse_bodies(responses: DataFrame) -> DataFrame:
     )
 
 
-def response_envelopes(responses: DataFrame) -> DataFrame:
-    """Status, settings and program answers as ``<request>-REQUEST`` envelopes."""
-    parsed = parse_bodies(responses.where(F.col("request").isin(*ENVELOPE_REQUESTS)))
-    return parsed.where("valid").select(
-        "response_id",
-        "feed_id",
-        "appliance_id",
-        F.concat(F.col("request"), F.lit("-REQUEST")).alias("event"),
-        F.col("received_at").alias("timestamp"),
-        "received_at",
-        "data_v",
-        "error_v",
-    )
-
+def judged_responses(responses: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Every answer, with ``reason``: NULL for a usable one, else why it is rejected.
 
-def wrap_responses(responses: DataFrame) -> DataFrame:
-    env = response_envelopes(responses)
-    return env.select(
-        "response_id",
-        "feed_id",
-        "appliance_id",
-        "event",
-        "timestamp",
-        J.as_json(F.col("data_v")).alias("data"),
-        J.as_json(F.col("error_v")).alias("error"),
-    )
-
-
-def response_rejects(responses: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
-    """Bodies that cannot be read, and available-programs answers that are
-    errors without a fixed meaning."""
+    Status, settings and program answers are ``<request>-REQUEST`` envelopes. Answers
+    about available programs are none, so their ``event`` is NULL; they are rejected
+    if they can't be read or are errors without a fixed meaning.
+    """
     relevant = responses.where(F.col("request").isin(*ENVELOPE_REQUESTS, AVAILABLE_PROGRAMS))
     parsed = parse_bodies(relevant)
     ek = J.get(F.col("error_v"), "$.key", "string")
@@ -81,11 +57,34 @@ def response_rejects(responses: DataFrame, profile: Profile = DEFAULT_PROFILE) -
         .when((F.col("request") == AVAILABLE_PROGRAMS) & F.col("error_v").isNull() & ~programs_ok, F.lit("unparsable"))
     )
     return parsed.select(
+        "response_id",
+        "feed_id",
+        "appliance_id",
+        F.when(F.col("request").isin(*ENVELOPE_REQUESTS), F.concat(F.col("request"), F.lit("-REQUEST"))).alias("event"),
+        F.col("received_at").alias("timestamp"),
+        "received_at",
+        "data_v",
+        "error_v",
         F.lit("api_responses").alias("source"),
         F.col("response_id").alias("source_id"),
         F.lit(0).alias("item"),
         reason.alias("reason"),
-    ).where(F.col("reason").isNotNull())
+    )
+
+
+def response_envelopes(responses: DataFrame) -> DataFrame:
+    """The usable status, settings and program answers as envelopes."""
+    asked = responses.where(F.col("request").isin(*ENVELOPE_REQUESTS))
+    return judged_responses(asked).where("reason is null").drop("source", "source_id", "item", "reason")
+
+
+def wrapped_columns() -> list:
+    """Columns of a wrapped answer."""
+    return ["response_id", "feed_id", "appliance_id", "event", "timestamp", J.as_json(F.col("data_v")).alias("data"), J.as_json(F.col("error_v")).alias("error")]
+
+
+def wrap_responses(responses: DataFrame) -> DataFrame:
+    return response_envelopes(responses).select(*wrapped_columns())
 
 
 def program_support(responses: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
@@ -118,8 +117,8 @@ def program_support(responses: DataFrame, profile: Profile = DEFAULT_PROFILE) ->
     )
 
 
-def request_outcomes(responses: DataFrame) -> DataFrame:
-    """Answers per request type and outcome: data, the error key, or invalid."""
+def with_outcomes(responses: DataFrame) -> DataFrame:
+    """Adds ``outcome`` to each answer: data, the error key, or invalid."""
     parsed = parse_bodies(responses)
     ek = J.get(F.col("error_v"), "$.key", "string")
     outcome = (
@@ -127,6 +126,11 @@ def request_outcomes(responses: DataFrame) -> DataFrame:
         .when(F.col("error_v").isNotNull(), F.coalesce(ek, F.lit("invalid")))
         .otherwise(F.lit("data"))
     )
-    return parsed.groupBy("request", outcome.alias("outcome")).agg(
+    return parsed.select(*responses.columns, outcome.alias("outcome"))
+
+
+def request_outcomes(responses: DataFrame) -> DataFrame:
+    """Answers per request type and outcome."""
+    return with_outcomes(responses).groupBy("request", "outcome").agg(
         F.count(F.lit(1)).alias("answers"), F.count_distinct("appliance_id").alias("appliances")
     )

@@ -47,6 +47,13 @@ def work_root(spark: SparkSession) -> str:
     return root
 
 
+def pinned(df: DataFrame) -> DataFrame:
+    """``df``, computed once and read back from the shared checkpoint folder. Later steps
+    neither repeat its work nor plan it again, and don't lose it with an executor."""
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A folder of its own under the work root for one run of one job."""
     return os.path.join(work_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")

@@ -36,7 +36,7 @@ def test_read_event_log_matches_plain_rules(spark, sf001):
 
 def test_archive_rejects_are_the_unparsable_lines(spark, sf001):
     lines = read_table(spark, sf001, "archive_lines")
-    got = {r.source_id for r in archive.archive_rejects(lines).collect()}
+    got = {r.source_id for r in archive.judged_lines(lines).where("reason = 'unparsable'").collect()}
     expected = {r.line_id for r in lines.collect() if plain.parse_line(r.line)[0] == "unparsable"}
     assert got == expected and got
 
@@ -47,7 +47,7 @@ def test_flatten_matches_plain_rules(spark, sf001):
     got = {}
     for r in flatten.flatten_payload(env).collect():
         got.setdefault(r.line_id, {})[r.key] = (r.value_text, _json(r.value_json))
-    rejected = {r.source_id for r in flatten.flatten_rejects(env, "archive_lines", "line_id").collect()}
+    rejected = {r.source_id for r in reject_malformed(lines, None, None, None).where("reason = 'bad_payload'").collect()}
     n_checked = 0
     for r in lines.collect():
         status, e = plain.parse_line(r.line)
@@ -63,7 +63,7 @@ def test_flatten_matches_plain_rules(spark, sf001):
         assert set(have) == set(flat)
         for k, v in flat.items():
             assert have[k][1] == v
-            assert have[k][0] == plain.value_text(v) or isinstance(v, float)
+            assert have[k][0] == plain.value_text(v)
         n_checked += 1
     assert n_checked > 1000
 
