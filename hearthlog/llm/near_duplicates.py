@@ -9,9 +9,10 @@ on the full sets, so the result has no false link.
 A group of copies never turns into all its pairs. Texts with the same set are one
 class from the start. Every class of a band's bucket is first compared with the
 bucket's smallest class only, then, if still apart from it, with a random one. Most
-buckets are then joined up. Classes that are still apart from a similar one are
-matched by their rarest shingles: two sets that overlap enough must share one among
-the first few in any common order.
+buckets are then joined up. Classes that are still apart are compared by how they
+differ from what most of their surroundings share. These differences are few, and they
+say exactly how similar two classes are; so a large group of texts that resemble each
+other, but not enough, leaves few pairs to confirm.
 """
 
 from __future__ import annotations
@@ -147,30 +148,82 @@ def _shingles(size: int):
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = byte_table(BLANKS)
         for batch in batches:
-            for node, shingles in zip(batch.column("node"), shingle_sets(batch.column("text"), table, size)):
+            for group, shingles in zip(batch.column("group"), shingle_sets(batch.column("text"), table, size)):
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(shingles), node.as_py())), pa.array(shingles.view(np.int64))], ["node", "shingle"])
+                    [pa.array(np.full(len(shingles), group.as_py())), pa.array(shingles.view(np.int64))], ["group", "shingle"])
 
     return work
 
 
-def _rare_matches(nodes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Pairs (a, b) of different roots among nodes (node, root, size, bits) that
-    share one of their rarest shingles. A set of n needs only so many of them that
-    the others are too few for the overlap asked for."""
-    every = staged(texts.mapInArrow(_shingles(size), "node long, shingle long"), "shingles")
-    common = every.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
-    shared = every.join(common, "shingle")
+def _differences(size: int):
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, none = byte_table(BLANKS), np.zeros(0, np.int64)
+        for batch in batches:
+            found = [
+                np.setxor1d(shingles.view(np.int64), core.values.to_numpy() if core.is_valid else none, assume_unique=True)
+                for shingles, core in zip(shingle_sets(batch.column("text"), table, size), batch.column("core"))
+            ]
+            ends = np.cumsum([0, *map(len, found)])
+            lists = pa.LargeListArray.from_arrays(pa.array(ends, pa.int64()), pa.array(np.concatenate([none, *found])))
+            yield pa.RecordBatch.from_arrays([*batch.select(["node", "root", "group", "size"]).columns, lists.cast(pa.list_(pa.int64()))],
+                                             ["node", "root", "group", "size", "differences"])
+
+    return work
+
+
+def _surroundings(split: DataFrame) -> DataFrame:
+    """(node, group) of all classes in `split`: those that share a bucket, directly or
+    through others, are one group."""
+    hubs = split.groupBy("band").agg(F.min("node").alias("hub"))
+    found = components(staged(split.join(hubs, "band").select(F.col("hub").alias("a"), F.col("node").alias("b")), "links"))
+    return split.select("node").distinct().join(found, "node", "left").select("node", F.coalesce("root", "node").alias("group"))
+
+
+def compare_differences(apart: DataFrame, texts: DataFrame, size: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Pairs (a, b) of classes in `apart` (node, root, group, size) that are linked for
+    certain, and those that have to be confirmed, among classes of one group and of
+    different roots.
+
+    Shingles that most of a group has are its core. The sets a and b differ in as many
+    shingles as their differences from the core do, so with D for the number of those,
+    they are linked if (100 + percent) * (D(a) + D(b) - 2 * common differences) is at
+    most (100 - percent) * (size of a + size of b). `over` is a class's share of that:
+    D * (100 + percent) - size * (100 - percent). If over(a) + over(b) isn't above 0, no
+    common difference is needed. The class with the least `over` then is linked to both,
+    and stands in for all such pairs. Any other pair needs a certain number of common
+    differences, so it must share one among the first few of each, the rarest first.
+    """
+    whole, rest = 100 + percent, 100 - percent
+    own = texts.join(apart, "node")
+    members = apart.groupBy("group").agg(F.count("*").alias("members"))
+    held = own.select("group", "text").mapInArrow(_shingles(size), "group long, shingle long").groupBy("group", "shingle").agg(F.count("*").alias("n"))
+    core = staged(held.join(members, "group").where("2 * n > members").groupBy("group").agg(F.collect_list("shingle").alias("core")), "cores")
+    differing = own.join(core, "group", "left").select("node", "root", "group", "size", "text", "core").mapInArrow(
+        _differences(size), "node long, root long, group long, size long, differences array<long>")
+    over = F.size("differences") * whole - F.col("size") * rest
+    differing = staged(differing.withColumn("over", over), "differences")
+
+    least = differing.groupBy("group").agg(F.min(F.struct("over", "node", "root")).alias("least"))
+    placed = differing.join(least, "group").withColumn("near", F.col("over") + F.col("least.over") <= 0)
+    certain = staged(placed.where("near and root != least.root").select(F.col("least.node").alias("a"), F.col("node").alias("b"), "root", F.col("least.root").alias("new")), "links")
+
+    moved = certain.groupBy("root").agg(F.min("new").alias("new"))
+    # Whoever is near the least class only lacks links to classes that aren't.
+    partner = F.when(F.col("near"), 1 - F.col("least.over")).otherwise(F.col("least.over"))
+    needed = F.greatest(F.ceil((F.col("over") + partner) / (2 * whole)), F.lit(1))
+    open_ = placed.withColumn("needed", needed).where(F.size("differences") >= F.col("needed")).join(moved, "root", "left")
+    each = staged(open_.select("node", F.coalesce("new", "root").alias("root"), "group", "size", "over", "needed", F.explode("differences").alias("shingle")), "shingles")
+    common = each.groupBy("group", "shingle").agg(F.count("*").alias("n")).where("n > 1")
     node = Window.partitionBy("node")
-    ranked = shared.withColumns({"shared": F.count("*").over(node), "rank": F.row_number().over(node.orderBy("n", "shingle"))}).join(nodes, "node")
-    ranked = ranked.withColumn("rest", F.col("shared") - F.col("rank"))
-    prefix = staged(ranked.where(F.col("rest") + 1 >= F.ceil(F.col("size") * percent / 100)).select(
-        "shingle", "node", "root", "size", "rest", "bits"), "prefixes")
-    side = lambda name: prefix.select("shingle", F.col("node").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in ("root", "size", "rest", "bits")))
-    # After the first shingle that two sets share, only what follows in both can overlap.
-    enough = (F.least("a_rest", "b_rest") + 1) * (100 + percent) >= (F.col("a_size") + F.col("b_size")) * percent
-    apart = F.expr("a < b and a_root != b_root") & enough & _worth_checking(percent)
-    return side("a").join(side("b"), "shingle").where(apart).select("a", "b").distinct()
+    ranked = each.join(common, ["group", "shingle"]).withColumns({"shared": F.count("*").over(node), "rank": F.row_number().over(node.orderBy("n", "shingle"))})
+    # What follows a shingle in both orders, and itself, is all that two sets can still share.
+    ranked = ranked.withColumn("left", F.col("shared") - F.col("rank") + 1).where("left >= needed")
+    prefix = staged(ranked.select("group", "shingle", "node", "root", "size", "over", "left"), "prefixes")
+    side = lambda name: prefix.select("group", "shingle", F.col("node").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in ("root", "size", "over", "left")))
+    enough = F.least("a_left", "b_left") * (2 * whole) >= F.col("a_over") + F.col("b_over")
+    fits = F.least("a_size", "b_size") * 100 >= F.greatest("a_size", "b_size") * percent
+    open_pairs = side("a").join(side("b"), ["group", "shingle"]).where(F.expr("a < b and a_root != b_root") & enough & fits)
+    return certain.select("a", "b"), open_pairs.select("a", "b").distinct()
 
 
 def _links(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -237,14 +290,10 @@ def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFr
     second = _links(_likely(_other_hubs(_split(buckets, roots)), classes, percent), texts, size, percent)
     roots = components(_joined(roots, second))
 
-    left = staged(_split(buckets, roots).join(classes.select("node", F.col("n_shingles").alias("size"), "bits"), "node"), "open")
-    side = lambda name: left.select("band", F.col("node").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in ("root", "size", "bits")))
-    near = (F.col("band") == F.col("other_band")) & (F.col("a_root") != F.col("b_root")) & _worth_checking(percent)
-    apart = side("a").join(side("b").withColumnRenamed("band", "other_band"), near, "left_semi")
-    apart = apart.select(F.col("a").alias("node"), F.col("a_root").alias("root"), F.col("a_size").alias("size"), F.col("a_bits").alias("bits"))
-    apart = staged(apart.dropDuplicates(["node"]), "apart")
-    rest = _rare_matches(apart, texts.join(apart.select("node"), "node", "left_semi"), size, percent)
-    roots = components(_joined(roots, _links(staged(rest, "pairs"), texts, size, percent)))
+    split = staged(_split(buckets, roots).select("band", "node", "root"), "open")
+    apart = split.select("node", "root").distinct().join(_surroundings(split), "node").join(classes.select("node", F.col("n_shingles").alias("size")), "node")
+    certain, rest = compare_differences(staged(apart, "apart"), texts, size, percent)
+    roots = components(_joined(roots, _links(staged(rest, "pairs"), texts, size, percent).union(certain)))
 
     placed = classes.select("node", "doc_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = placed.groupBy("root").agg(F.min("doc_id").alias("component_id"))
