@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthlog.functions import json as J
 from hearthlog.functions.scan import OrderedScan, ScanOps, bucket, with_latest
 from hearthlog.operators import activity
 from hearthlog.profile import DEFAULT_PROFILE, Profile
@@ -99,6 +100,27 @@ def maintenance_forecast(sessions: DataFrame, intervals: DataFrame, profile: Pro
         mean.alias("runs_per_cycle"), since.alias("runs_since"), (mean - since).alias("runs_left"))
 
 
+def running_programs(events: DataFrame, profile: Profile = DEFAULT_PROFILE, chunked: bool = True) -> DataFrame:
+    """The appliances that run a program by their last row, with its program, start and
+    expected end: the last remaining time that the run announced, from then on."""
+    data, remaining = F.col("data"), F.from_json("data_json", "map<string,variant>")[profile.remaining_time]
+    rows = pinned(activity.assign_sessions_frame(events, profile, chunked).select(
+        "appliance_id", "timestamp", "event", "is_active",
+        F.coalesce("session_id", F.lit(-1)).alias("sid"),
+        (F.col("is_active") & (F.size(data) > 0)).alias("contributes"),
+        F.substring_index(data[profile.active_program], ".", -1).alias("program"),
+        F.when(data[profile.operation_state] == profile.run_state, F.col("timestamp")).alias("run_at"),
+        F.when(J.is_number(remaining), remaining.try_cast("double")).alias("remaining"),
+    ))
+    announced = F.when(F.col("remaining").isNotNull(), F.struct("timestamp", "event", "remaining"))
+    sessions = rows.where("contributes").groupBy("appliance_id", "sid").agg(
+        F.min("program").alias("program"), F.coalesce(F.min("run_at"), F.min("timestamp")).alias("started_at"), F.max(announced).alias("announced"))
+    last = rows.groupBy("appliance_id").agg(F.max(F.struct("timestamp", "event", "is_active", "sid")).alias("last")).where("last.is_active")
+    end = F.unix_micros("announced.timestamp") + F.round(F.col("announced.remaining") * 1e6).cast("long")
+    return last.select("appliance_id", "last.sid", F.col("last.timestamp").alias("last_seen")).join(sessions, ["appliance_id", "sid"], "left").select(
+        "appliance_id", "program", "started_at", F.timestamp_micros(end).alias("expected_end"), "last_seen")
+
+
 def session_outcomes(events: DataFrame, profile: Profile = DEFAULT_PROFILE, chunked: bool = True) -> DataFrame:
     """Each session with its program and how it ended: finished, aborted, disconnected
     or none of these.

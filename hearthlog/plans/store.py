@@ -145,10 +145,13 @@ class EventTable:
         schema inference."""
         return self.spark.read.schema(STORED_SCHEMA).option("basePath", self.path).parquet(self.path)
 
-    def read(self, before_batch: int | None = None, with_batch: bool = False) -> DataFrame:
+    def read(self, before_batch: int | None = None, with_batch: bool = False, from_day: str | None = None) -> DataFrame:
+        """The stored events, of earlier batches only or from a day (yyyy-mm-dd) on."""
         if not self.exists():
             return self.spark.createDataFrame([], EVENT_SCHEMA)
         df = self._scan()
+        if from_day is not None:
+            df = df.where(F.col("day") >= from_day)
         if before_batch is not None:
             df = df.where(F.col("batch") < F.lit(before_batch))
         return df.select(*EVENT_COLUMNS, "batch") if with_batch else df.select(*EVENT_COLUMNS)
@@ -189,8 +192,8 @@ class EventTable:
     def next_batch(self) -> int:
         if not self.exists():
             return 0
-        got = self._scan().agg(F.max("batch")).collect()[0][0]
-        return 0 if got is None else int(got) + 1
+        fs, pattern = _fs(self.spark, os.path.join(self.path, "day=*", "batch=*"))
+        return 1 + max((int(found.getPath().getName()[6:]) for found in fs.globStatus(pattern)), default=-1)
 
 
 # Rejects --------------------------------------------------------------------------
@@ -213,6 +216,10 @@ class SnapshotTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._made: set[int] = set()
+
+    def _path(self, version: int) -> str:
+        return os.path.join(self.root, f"v={version}")
 
     def versions(self) -> list[int]:
         fs, jpath = _fs(self.spark, self.root)
@@ -234,9 +241,19 @@ class SnapshotTable:
         if version is None:
             current = self.current_version()
             version = 0 if current is None else current + 1
-        df.write.mode("overwrite").parquet(os.path.join(self.root, f"v={version}"))
+        df.write.mode("overwrite").parquet(self._path(version))
+        self._made.add(version)
         return version
 
+    def forget_before(self, version: int) -> None:
+        """Removes the snapshots older than the last one before ``version``, of those
+        that this object wrote itself."""
+        last = max((v for v in self.versions() if v < version), default=version)
+        for old in sorted(v for v in self._made if v < last):
+            fs, path = _fs(self.spark, self._path(old))
+            fs.delete(path, True)
+            self._made.discard(old)
+
     def read(self) -> DataFrame:
         version = self.current_version()
         if version is None:
@@ -251,6 +268,60 @@ class SnapshotTable:
         return self.spark.read.parquet(os.path.join(self.root, f"v={older[-1]}"))
 
 
+class PartTable(SnapshotTable):
+    """A table in named parts, of which an update replaces some and leaves the others
+    where they are.
+
+    An update writes its parts under ``root/v=<version>/part=<name>``, and readers take
+    the newest version of each part. Every part has one row without content, so a part
+    that an update empties is still seen to be replaced.
+    """
+
+    def _parts(self, version: int) -> list[str]:
+        fs, path = _fs(self.spark, self._path(version))
+        names = [found.getPath().getName() for found in fs.listStatus(path)] if fs.exists(path) else []
+        return sorted(name[5:] for name in names if name.startswith("part="))
+
+    def newest(self, before: int | None = None) -> dict[str, int]:
+        """The version that holds each part, among those before a given one."""
+        return {part: version for version in self.versions() if before is None or version < before for part in self._parts(version)}
+
+    def read_parts(self, parts: list[str] | None = None, before: int | None = None) -> DataFrame | None:
+        """The rows of some parts or of all; None if no version holds any of them."""
+        held = self.newest(before)
+        paths = [os.path.join(self._path(version), f"part={part}") for part, version in held.items() if parts is None or part in parts]
+        return self.spark.read.parquet(*paths).where("_content").drop("_content") if paths else None
+
+    def read(self) -> DataFrame:
+        rows = self.read_parts()
+        if rows is None:
+            raise FileNotFoundError(f"no committed part under {self.root}")
+        return rows
+
+    def replace(self, rows: DataFrame, parts: list[str], version: int) -> None:
+        """Replaces ``parts`` by ``rows``, whose column ``part`` names one of them."""
+        if not parts and self.versions():
+            return
+        markers = self.spark.createDataFrame([(part, False) for part in parts or ["none"]], "part string, _content boolean")
+        marked = rows.withColumn("_content", F.lit(True)).unionByName(markers, allowMissingColumns=True)
+        marked.hint("rebalance", "part").write.mode("overwrite").partitionBy("part").parquet(self._path(version))
+        self._made.add(version)
+
+    def forget_before(self, version: int) -> None:
+        """Removes the parts that a version before ``version`` has replaced, of those
+        that this object wrote itself."""
+        held = self.newest(version)
+        for old in sorted(v for v in self._made if v < version):
+            parts = self._parts(old)
+            replaced = [part for part in parts if held.get(part) != old]
+            whole = len(replaced) == len(parts)
+            for path in [self._path(old)] if whole else [os.path.join(self._path(old), f"part={part}") for part in replaced]:
+                fs, found = _fs(self.spark, path)
+                fs.delete(found, True)
+            if whole:
+                self._made.discard(old)
+
+
 SESSION_COLUMNS = ["appliance_id", "session_id", "trigger_time", "start_time", "end_time", "program"]
 
 

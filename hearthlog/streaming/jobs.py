@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthlog.operators import health
+from hearthlog.operators import health, requests
 from hearthlog.plans import store
 from hearthlog.sources import listings, responses
 from hearthlog.streaming.watch import Watch, read_frames_stream, read_responses_stream
@@ -82,3 +82,19 @@ def stream_request_plan(spark: SparkSession, data_dir: str, folder: str | None =
 def stream_session_refresh(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     watch = _watch(spark, data_dir, ("events", "sessions"), stored=True, folder=folder)
     return watch.final_refresh().select(*store.SESSION_COLUMNS)
+
+
+def follow_up_answers(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Which planned requests were answered, how fast, and with what outcome."""
+    plan = stream_request_plan(spark, data_dir, folder)
+    return requests.follow_up_answers(plan, read_table(spark, data_dir, API_RESPONSES))
+
+
+def stream_finished_runs(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Each finished program, so that users learn when their laundry is done."""
+    return _watch(spark, data_dir, ("finished",), folder=folder).snapshot("finished").read()
+
+
+def stream_running_programs(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Which programs are running now, since when, and until when."""
+    return _watch(spark, data_dir, ("running",), folder=folder).snapshot("running").read()

@@ -11,12 +11,13 @@ batch operators of this package on every micro-batch:
   silences, envelope counts, sessions) are brought up to date.
 
 Every output of batch ``b`` is written where batch ``b`` owns it (its own
-partitions, or version ``b`` of a snapshot), so a batch replayed after a
-failure rewrites the same rows. The derived tables are recomputed for the
-appliances or feeds the batch touched, over their whole stored history; their
-rows therefore do not depend on batch boundaries or arrival order. The
-stream's checkpoint records which input has been consumed, so a restart
-resumes where the last committed batch ended.
+partitions, or version ``b`` of a table), so a batch replayed after a
+failure rewrites the same rows. The derived tables are kept in parts, and a batch
+replaces only the parts of the appliances or feeds it touched. The request plan is
+continued from each appliance's earliest new event; the other tables are recomputed
+over the touched appliances' stored history. Rows therefore do not depend on batch
+boundaries or arrival order. The stream's checkpoint records which input has been
+consumed, so a restart resumes where the last committed batch ended.
 """
 
 from __future__ import annotations
@@ -24,15 +25,16 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hearthlog.functions.time import ts_seconds
-from hearthlog.operators import alerts, health, requests, state
+from hearthlog.functions.time import ts_seconds, utc_day
+from hearthlog.operators import activity, alerts, health, requests, runs, state
 from hearthlog.plans import store
 from hearthlog.profile import DEFAULT_PROFILE, Profile
 from hearthlog.sources import feeds
+from hearthlog.tables import pinned
 
 FRAME_SCHEMA = T.StructType(
     [
@@ -53,10 +55,22 @@ RESPONSE_SCHEMA = T.StructType(
     ]
 )
 
-SINKS = ("archive", "events", "rejects", "plan", "alerts", "state", "silences", "counts", "sessions")
+SINKS = ("archive", "events", "rejects", "plan", "alerts", "state", "silences", "counts", "sessions", "finished", "running")
 
 # Sinks that need the event table.
-EVENT_SINKS = {"events", "plan", "alerts", "state", "sessions"}
+EVENT_SINKS = {"events", "plan", "alerts", "state", "sessions", "finished", "running"}
+
+# Tables kept in parts: the plan by day, the others by a hash of their key.
+PART_TABLES = {"plan", "alerts", "state", "silences", "finished", "running"}
+HASH_PARTS = 16
+
+
+def hash_part(key: str) -> Column:
+    return F.lpad(F.pmod(F.xxhash64(key), F.lit(HASH_PARTS)).cast("string"), 2, "0")
+
+
+def day_part(at: Column) -> Column:
+    return F.date_format(utc_day(at), "yyyy-MM-dd")
 
 
 class NoSinkConfigured(ValueError):
@@ -123,6 +137,7 @@ class Watch:
     refresh_every_s: float | None = None
 
     def __post_init__(self):
+        self._tables: dict[str, store.SnapshotTable] = {}
         if not self.sinks:
             raise NoSinkConfigured("a watch needs at least one sink")
         unknown = set(self.sinks) - set(SINKS)
@@ -138,7 +153,11 @@ class Watch:
         return os.path.join(self.root, name)
 
     def snapshot(self, name: str) -> store.SnapshotTable:
-        return store.SnapshotTable(self.spark, self.path(name))
+        """A derived table. It is kept as one object, which knows what it wrote."""
+        if name not in self._tables:
+            kind = store.PartTable if name in PART_TABLES else store.SnapshotTable
+            self._tables[name] = kind(self.spark, self.path(name))
+        return self._tables[name]
 
     # Micro-batch -----------------------------------------------------------
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -149,6 +168,8 @@ class Watch:
             raw.unpersist()
 
     def _process(self, raw: DataFrame, batch_id: int) -> None:
+        for table in self._tables.values():
+            table.forget_before(batch_id)
         frames, responses = split_raw(raw)
         env = feeds.feed_envelopes(frames, responses)
         if self.appliance is not None:
@@ -172,49 +193,72 @@ class Watch:
         touched = new.select("appliance_id").distinct()
         history = self.events.read()
         if "plan" in self.sinks:
-            self._plan(history, touched, batch_id)
+            self._plan(new, batch_id)
+        own = history.join(touched, "appliance_id", "left_semi")
         if "alerts" in self.sinks:
-            self._replace_by_appliance("alerts", alerts.alert_intervals(history.join(touched, "appliance_id", "left_semi"),
-                                                                        self.profile), touched, batch_id)
+            self._replace("alerts", alerts.alert_intervals(own, self.profile), touched, "appliance_id", batch_id)
+        if "finished" in self.sinks:
+            sessions, intervals = pinned(activity.session_summary(own, self.profile)), pinned(alerts.alert_intervals(own, self.profile))
+            self._replace("finished", runs.finished_runs(sessions, intervals, self.profile), touched, "appliance_id", batch_id)
+        if "running" in self.sinks:
+            self._replace("running", runs.running_programs(own, self.profile), touched, "appliance_id", batch_id)
         if "state" in self.sinks:
             self._state(new, batch_id)
         if "sessions" in self.sinks:
             self._maybe_refresh(history, batch_id)
 
     def _replace(self, name: str, recomputed: DataFrame, touched: DataFrame, key: str, batch_id: int) -> None:
-        """Version ``batch_id`` of a snapshot: the rows of the untouched keys
-        from the previous version, plus the recomputed rows."""
-        table = self.snapshot(name)
-        previous = table.read_before(batch_id)
+        """Replaces the rows of the touched keys, in the parts that hold these keys."""
+        table, part = self.snapshot(name), hash_part(key)
+        parts = [r.part for r in touched.select(part.alias("part")).distinct().collect()]
+        previous = table.read_parts(parts, batch_id)
         merged = recomputed if previous is None else previous.join(touched, key, "left_anti").unionByName(recomputed)
-        table.publish(merged, version=batch_id)
+        table.replace(merged.withColumn("part", part), parts, batch_id)
 
-    def _replace_by_appliance(self, name: str, recomputed: DataFrame, touched: DataFrame, batch_id: int) -> None:
-        self._replace(name, recomputed, touched, "appliance_id", batch_id)
+    def _plan(self, new: DataFrame, batch_id: int) -> None:
+        """Plans each touched appliance's requests anew from its earliest new event on.
 
-    def _plan(self, history: DataFrame, touched: DataFrame, batch_id: int) -> None:
-        """Kept follow-up requests, recomputed for the touched appliances."""
-        own = history.join(touched, "appliance_id", "left_semi")
-        triggers = requests.derive_triggers(own, self.profile)
-        gated = requests.gate_requests(triggers, self.registry, self.support)
-        kept = requests.throttle_requests(gated, self.profile)
-        self._replace_by_appliance("plan", kept, touched, batch_id)
-        last = self.snapshot("plan").read().groupBy("appliance_id", "request").agg(
-            F.max("timestamp").alias("last_request_at")
-        )
-        self.snapshot("last_requests").publish(last, version=batch_id)
+        Earlier requests stay as they are. The last of each type within the throttle
+        interval goes in again, as one that is always kept, and so restarts the throttle
+        where it stood.
+        """
+        table, at = self.snapshot("plan"), F.col("timestamp")
+        since = pinned(new.where("appliance_id != ''").groupBy("appliance_id").agg(F.min("timestamp").alias("since")))
+        wait = F.make_dt_interval(secs=F.lit(self.profile.throttle_s))
+        days = since.agg(day_part(F.min("since")).alias("first"), day_part(F.min("since") - wait).alias("before")).first()
+        later = self.events.read(from_day=days.first).join(since, "appliance_id").where(at >= F.col("since"))
+        gated = requests.gate_requests(requests.derive_triggers(later, self.profile), self.registry, self.support)
+        due = gated.where("verdict = 'kept'").select("appliance_id", "request", "timestamp", "event", "seq", "throttled")
+        recent = [part for part in table.newest(batch_id) if days.first and part >= days.before]
+        planned = table.read_parts(recent, batch_id)
+        if planned is not None:
+            earlier = planned.join(since, "appliance_id").where((at < F.col("since")) & (at > F.col("since") - wait))
+            last = earlier.groupBy("appliance_id", "request").agg(F.max("timestamp").alias("timestamp"))
+            due = due.unionByName(last.select("*", F.lit("").alias("event"), F.lit(0).alias("seq"), F.lit(False).alias("throttled")))
+        kept = pinned(requests.throttle(due, self.profile).where("seq > 0").select("appliance_id", "request", "timestamp", "event", "throttled"))
+        part = day_part(at).alias("part")
+        changed = kept.select(part)
+        if planned is not None:
+            changed = changed.union(planned.join(since, "appliance_id").where(at >= F.col("since")).select(part))
+        parts = [r.part for r in changed.distinct().collect()]
+        previous = table.read_parts(parts, batch_id)
+        if previous is not None:
+            stays = previous.join(since, "appliance_id", "left").where(F.col("since").isNull() | (at < F.col("since"))).drop("since")
+            kept = kept.unionByName(stays)
+        table.replace(kept.withColumn("part", part), parts, batch_id)
 
     def _state(self, new: DataFrame, batch_id: int) -> None:
         """Latest value per appliance and key, upserted with this batch."""
-        table = self.snapshot("state")
         fresh = state.typed_entries(new.where(F.col("appliance_id") != "")).select(
-            "appliance_id", "key", "value_json", F.col("timestamp").alias("updated_at"), "event"
+            "appliance_id", "key", "value_json", "timestamp", "event"
         )
-        previous = table.read_before(batch_id)
+        touched = fresh.select("appliance_id").distinct()
+        parts = [r.part for r in touched.select(hash_part("appliance_id").alias("part")).distinct().collect()]
+        previous = self.snapshot("state").read_parts(parts, batch_id)
         if previous is not None:
-            fresh = previous.select(*fresh.columns).unionByName(fresh)
-        merged = state.latest_values(fresh.withColumnRenamed("updated_at", "timestamp"))
-        table.publish(merged, version=batch_id)
+            own = previous.join(touched, "appliance_id", "left_semi").withColumnRenamed("updated_at", "timestamp")
+            fresh = own.select(*fresh.columns).unionByName(fresh)
+        self._replace("state", state.latest_values(fresh), touched, "appliance_id", batch_id)
 
     def _counts(self, env: DataFrame, frames: DataFrame, batch_id: int) -> None:
         """Envelope counts and last frame time per feed, added to the totals."""

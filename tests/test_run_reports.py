@@ -118,6 +118,25 @@ def test_finished_runs_and_runs_left(events, sessions_of):
     assert expected_left and got == expected_left
 
 
+def test_running_programs_at_a_moment(events, histories):
+    # Until a moment at which a program runs.
+    now = next(rows[i].timestamp for rows in histories.values() for i in range(len(rows) // 2, len(rows)) if walk_sessions(rows[: i + 1])[rows[i].timestamp, rows[i].event][0])
+    expected = {}
+    for appliance, rows in histories.items():
+        rows = [r for r in rows if r.timestamp <= now]
+        active = walk_sessions(rows)
+        if rows and active[rows[-1].timestamp, rows[-1].event][0]:
+            last = rows[-1]
+            run = [r for r in rows if active[r.timestamp, r.event] == active[last.timestamp, last.event] and r.data]
+            names = [r.data[P.active_program].split(".")[-1] for r in run if r.data.get(P.active_program)]
+            begun = [r.timestamp for r in run if r.data.get(P.operation_state) == P.run_state] or [r.timestamp for r in run]
+            left = [(r.timestamp, v) for r in run if isinstance(v := json.loads(r.data_json).get(P.remaining_time), (int, float)) and not isinstance(v, bool)]
+            end = left and us(left[-1][0]) + round(left[-1][1] * 1e6)
+            expected[appliance] = (min(names, default=None), min(begun, default=None), end or None, last.timestamp)
+    got = runs.running_programs(events.where(F.col("timestamp") <= now), FINE).collect()
+    assert expected and {r.appliance_id: (r.program, r.started_at, r.expected_end and us(r.expected_end), r.last_seen) for r in got} == expected
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_uptime_of_feeds(spark, request, folder):
     frames = read_table(spark, request.getfixturevalue(folder), "stream_frames")

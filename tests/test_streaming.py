@@ -15,15 +15,15 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from hearthlog.operators import alerts, health, requests
+from hearthlog.operators import activity, alerts, health, requests, runs, state
 from hearthlog.plans import store
 from hearthlog.sources import feeds, listings, responses
 from hearthlog.streaming import jobs
 from hearthlog.streaming.watch import NoSinkConfigured, Watch, read_frames_stream, read_responses_stream
-from hearthlog.tables import API_RESPONSES, APPLIANCE_LISTINGS, STREAM_FRAMES, new_work_dir, read_table
+from hearthlog.tables import API_RESPONSES, APPLIANCE_LISTINGS, STREAM_FRAMES, new_work_dir, pinned, read_table
 
 PARTS = 4
-SINKS = ("archive", "events", "rejects", "plan", "alerts", "state", "silences", "counts")
+SINKS = ("archive", "events", "rejects", "plan", "alerts", "state", "silences", "counts", "finished", "running")
 
 
 def _bag(df, cols):
@@ -34,11 +34,11 @@ def _write_part(df, path):
     df.coalesce(1).write.mode("error").parquet(path)
 
 
-def test_restarted_stream_equals_batch(spark, sf001):
-    frames = read_table(spark, sf001, STREAM_FRAMES)
-    answers = read_table(spark, sf001, API_RESPONSES)
-    registry = listings.appliance_registry(read_table(spark, sf001, APPLIANCE_LISTINGS))
-    support = responses.program_support(read_table(spark, sf001, API_RESPONSES))
+def test_restarted_stream_equals_batch(spark, sf0001):
+    frames = read_table(spark, sf0001, STREAM_FRAMES)
+    answers = read_table(spark, sf0001, API_RESPONSES)
+    registry = listings.appliance_registry(read_table(spark, sf0001, APPLIANCE_LISTINGS))
+    support = responses.program_support(read_table(spark, sf0001, API_RESPONSES))
 
     arrivals = frames.select("received_at").unionByName(answers.select("received_at"))
     cuts = arrivals.approxQuantile("received_at", [k / PARTS for k in range(1, PARTS)], 0.0)
@@ -94,6 +94,14 @@ def test_restarted_stream_equals_batch(spark, sf001):
     alert_cols = ["appliance_id", "alert_key", "episode", "start_time", "end_time"]
     assert _bag(watch.snapshot("alerts").read(), alert_cols) == _bag(alerts.alert_intervals(history), alert_cols)
 
+    assert watch.snapshot("finished").read().count() > 0
+    finished = runs.finished_runs(pinned(activity.session_summary(history)), pinned(alerts.alert_intervals(history)))
+    for name, expected in (("finished", finished), ("running", runs.running_programs(history)), ("state", state.appliance_current_state(history))):
+        assert _bag(watch.snapshot(name).read(), expected.columns) == _bag(expected, expected.columns)
+    rejects = feeds.reject_malformed(None, frames.unionByName(part(frames, 0)), answers.unionByName(part(answers, 0)), None)
+    assert _bag(spark.read.parquet(watch.path("rejects")), feeds.REJECT_COLUMNS) == _bag(rejects, feeds.REJECT_COLUMNS)
+    assert spark.read.text(watch.path("archive")).count() == envelopes.count() + feeds.feed_envelopes(part(frames, 0), part(answers, 0)).count()
+
     replayed = feeds.feed_envelopes(part(frames, 0), part(answers, 0))
     expected_counts = health.count_envelopes(envelopes.unionByName(replayed))
     assert _bag(watch.snapshot("counts").read(), ["appliance_id", "event", "n"]) == \
@@ -105,6 +113,25 @@ def test_restarted_stream_equals_batch(spark, sf001):
     assert _bag(got_silences, silence_cols) == _bag(expected_silences, silence_cols)
 
 
+def test_an_update_replaces_only_its_parts(spark):
+    table = store.PartTable(spark, os.path.join(new_work_dir(spark, "test-parts"), "t"))
+    rows = lambda *values: spark.createDataFrame(values, "part string, x int")
+    table.replace(rows(("a", 1), ("b", 2), ("c", 3)), ["a", "b", "c"], 0)
+    table.replace(rows(("b", 20)), ["b", "c"], 1)
+    table.replace(rows(), [], 2)
+    assert table.newest() == {"a": 0, "b": 1, "c": 1} and table.newest(1) == {"a": 0, "b": 0, "c": 0}
+    assert sorted(r.x for r in table.read().collect()) == [1, 20]
+    assert sorted(r.x for r in table.read_parts(before=1).collect()) == [1, 2, 3]
+    table.forget_before(1)
+    assert table._parts(0) == ["a", "b", "c"]
+    table.forget_before(2)
+    assert table._parts(0) == ["a"] and sorted(r.x for r in table.read().collect()) == [1, 20]
+    again = store.PartTable(spark, table.root)
+    again.replace(rows(("a", 5)), ["a"], 3)
+    again.forget_before(9)
+    assert again._parts(0) == ["a"] and sorted(r.x for r in again.read().collect()) == [5, 20]
+
+
 def test_watch_needs_a_sink(spark):
     with pytest.raises(NoSinkConfigured):
         Watch(spark, new_work_dir(spark, "test-no-sink"), sinks=())
