@@ -10,6 +10,7 @@ surroundings, unless it has a strong reason not to.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*+)>|</?[a-zA-Z!?][^>]*>""", re.S)
-ATTRIBUTE = re.compile(r"""(class|id|role|itemprop|hidden|style|aria-hidden)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s"'/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"']+))?""")
 WORD = re.compile(r"[a-z]+")
 CAMEL = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
@@ -34,17 +35,22 @@ CLOSED_BY_SAME = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd
 SCOPES = set("article aside body div footer form header main nav ol section table td th ul dl blockquote".split())
 
 BOILERPLATE = set("nav footer aside form button menu dialog".split())
-#: Words of class, id or role that name boilerplate, even beside a word of content.
+#: Words of class, id or role that name boilerplate. A name made up of them and of
+#: STRUCTURE is clear; beside other words (`tag-search`) they are only a hint.
 NOISE = set("ad ads advert advertisement advertisements adverts advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
             "copyright disqus footer gdpr login menu modal nav navbar navigation newsletter overlay pagination popup promo promotion related "
             "replies reply respond search share sharing signup social sponsor sponsored subscribe subscription tags toolbar widget "
             "complementary contentinfo alert dialog notice notification".split())
 #: Words that name it only if none of content stands beside them.
 SURROUNDINGS = set("header masthead sidebar side secondary bottom top".split())
+STRUCTURE = set("area bar block box bottom button buttons container content form global group inner item items left link links list main message "
+                "page panel post posts right section site top wrap wrapper".split())
+#: A name that begins with these says what an element lacks or is like (`no-sidebar`).
+STATES = set("no not without has with is".split())
 CONTENT = set("article articlebody body content entry main post story text".split())
 
 #: Capacities, in hundredths.
-INSIDE_CONTENT, INSIDE_NOISE = 400, 1500
+INSIDE_CONTENT, INSIDE_NOISE, INSIDE_HINT = 400, 1500, 60
 TIE_SIBLING, TIE_NEAR, TIE_FAR = 150, 60, 10
 
 
@@ -53,8 +59,11 @@ class Element:
     tag: str
     number: int
     noise: bool
+    hint: bool
     content: bool
     linked: bool
+    #: Numbers of the block-level elements around it, innermost first, and the tag of that.
+    home: tuple[int, int, int, str]
 
 
 @dataclass(slots=True)
@@ -64,6 +73,7 @@ class Block:
     parent: int
     grandparent: int
     noise: bool
+    hint: bool
     content: bool
     heading: bool
     parts: list[str] = field(default_factory=list)
@@ -71,23 +81,36 @@ class Block:
     text: str = ""
 
 
-def _hints(attributes: str) -> tuple[bool, bool]:
-    """Whether attributes name boilerplate, and whether they name content."""
-    words: set[str] = set()
+def _hints(attributes: str) -> tuple[bool, bool, bool]:
+    """Whether attributes name boilerplate for certain, whether they hint at it, and
+    whether they name content."""
+    clear = hint = content = surroundings = False
     for name, value in ATTRIBUTE.findall(attributes):
         name, value = name.lower(), value.strip("\"'")
         if name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and re.search(r"display\s*:\s*none", value):
-            return True, False
-        if name not in ("style", "aria-hidden"):
-            words.update(WORD.findall(CAMEL.sub(" ", value).lower()))
-    content = bool(words & CONTENT)
-    return bool(words & NOISE) or bool(words & SURROUNDINGS) and not content, content
+            return True, False, False
+        if name not in ("class", "id", "role", "itemprop"):
+            continue
+        for given in value.split():
+            words = WORD.findall(CAMEL.sub(" ", given).lower())
+            if not words or words[0] in STATES:
+                continue
+            if named := NOISE.intersection(words):
+                clear |= named | STRUCTURE >= set(words)
+                hint = True
+            else:
+                content |= not CONTENT.isdisjoint(words)
+                surroundings |= not SURROUNDINGS.isdisjoint(words)
+    return clear or surroundings and not content, hint and not content, content
 
 
 def blocks_of(html: str) -> list[Block]:
     """The blocks of a page that have text, in order. Missing end tags are made up
     for, and stray ones ignored."""
-    stack = [Element("", 0, False, False, False)]
+    stack = [Element("", 0, False, False, False, False, (0, 0, 0, ""))]
+    opened: Counter[str] = Counter()
+    endless: set[str] = set()
+    last = html.rfind(">")
     found: list[Block] = []
     block: Block | None = None
     numbers, at = 0, 0
@@ -98,15 +121,19 @@ def blocks_of(html: str) -> list[Block]:
             return
         top = stack[-1]
         if block is None:
-            homes = [e for e in stack if e.tag not in INLINE]
-            block = Block(homes[-2].number if len(homes) > 1 else 0, homes[-3].number if len(homes) > 2 else 0, top.noise, top.content, homes[-1].tag in ("h1", "h2", "h3"))
+            _, parent, grandparent, home = top.home
+            block = Block(parent, grandparent, top.noise, top.hint, top.content, home in ("h1", "h2", "h3"))
             found.append(block)
         block.parts.append(text)
         if top.linked:
             block.link_chars += len(text)
 
+    def close(depth: int) -> None:
+        opened.subtract(e.tag for e in stack[depth:])
+        del stack[depth:]
+
     while at < len(html):
-        tag = TAG.search(html, at)
+        tag = TAG.search(html, at) if at <= last or html.find("<!--", at) >= 0 else None
         if tag is None:
             add(html[at:])
             break
@@ -118,32 +145,36 @@ def blocks_of(html: str) -> list[Block]:
         if name not in INLINE:
             block = None
         if tag[1]:
-            for depth in range(len(stack) - 1, 0, -1):
+            for depth in range(len(stack) - 1, 0, -1) if opened[name] else ():
                 if stack[depth].tag == name:
-                    del stack[depth:]
+                    close(depth)
                     break
                 if name in INLINE and stack[depth].tag not in INLINE:
                     break
             continue
         if name in UNSEEN:
-            if not tag[3].endswith("/"):
+            if not tag[3].endswith("/") and name not in endless:
                 end = re.compile(rf"</{re.escape(name)}\s*>" if name != "head" else r"</head\s*>|(?=<body[\s>])", re.I).search(html, at)
                 at = end.end() if end else len(html) if name in RAW else at
+                if end is None:
+                    endless.add(name)
             continue
         if name in VOID:
             continue
         if same := CLOSED_BY_SAME.get(name) or (name not in INLINE and {"p"}):
             for depth in range(len(stack) - 1, 0, -1):
                 if stack[depth].tag in same:
-                    del stack[depth:]
+                    close(depth)
                     break
                 if stack[depth].tag in SCOPES:
                     break
         top, numbers = stack[-1], numbers + 1
-        noise, content = _hints(tag[3]) if tag[3] and name not in ("html", "body") else (False, False)
+        noise, hint, content = _hints(tag[3]) if tag[3] and name not in ("html", "body") else (False, False, False)
         noise |= name in BOILERPLATE or name == "header" and not top.content
         content |= name in ("article", "main")
-        stack.append(Element(name, numbers, top.noise or noise, top.content or content and not noise, top.linked or name == "a"))
+        home = top.home if name in INLINE else (numbers, *top.home[:2], name)
+        stack.append(Element(name, numbers, top.noise or noise, top.hint or hint, top.content or content and not noise, top.linked or name == "a", home))
+        opened[name] += 1
     for b in found:
         b.text = " ".join(unescape("".join(b.parts)).split())
     return [b for b in found if b.text]
@@ -155,7 +186,7 @@ def evidence(block: Block) -> tuple[int, int]:
     linked = min(1.0, block.link_chars / size)
     content = min(size, 400) // 2 * (1 - linked) + (100 if block.text[-1] in ".!?…:;\"”»" else 0) + 100 * block.heading
     boilerplate = 120 + 400 * linked
-    return int(content + INSIDE_CONTENT * block.content), int(boilerplate + INSIDE_NOISE * block.noise)
+    return int(content + INSIDE_CONTENT * block.content), int(boilerplate + INSIDE_NOISE * block.noise + INSIDE_HINT * (block.hint and not block.noise))
 
 
 def minimum_cut(excess: list[int], ties: list[tuple[int, int, int]]) -> list[bool]:

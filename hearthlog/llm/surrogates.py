@@ -1,7 +1,8 @@
 """Personal data replaced by surrogates of the same type.
 
-Mail addresses, telephone and card numbers, IP addresses, credentials and titled
-names each get a replacement drawn from a keyed hash of the entity. The same
+Mail addresses, telephone, card and account numbers, IP addresses, credentials and
+titled names each get a replacement drawn from a keyed hash of the entity. A surname
+that stands beside a title is replaced throughout its document. The same
 entity has the same surrogate in every document, in the entity's own layout: a
 number keeps its punctuation, a card number its check digit, a name its gender and
 script. All of it is Spark's own functions.
@@ -17,9 +18,12 @@ from hearthlog.llm.staging import staged
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _NAME = r"\p{Lu}[\p{L}'’-]+"
-#: Titles by gender; the names that replace given names, by gender and script. Once they
+#: Particles of a surname, which aren't part of its surrogate.
+_PARTICLES = "(?:(?:von|van|vom|zu|zur|de|del|della|der|den|di|da|du|la|le|el|al|bin|ten|ter) ){0,3}"
+#: Titles by gender, n for those of either; the names that replace given names, by gender and script. Once they
 #: are taken beside a surname, a second, spelled name is put after one of them.
-TITLES = {"m": r"Mr|Herr|Monsieur|Señor|Господин", "f": r"Mrs|Ms|Miss|Frau|Madame|Señora|Госпожа"}
+TITLES = {"m": r"Mr|Herr|Monsieur|Señor|Господин", "f": r"Mrs|Ms|Miss|Frau|Madame|Señora|Госпожа", "n": "Dr|Doctor|Prof|Professor"}
+_TITLE = rf"(?:(?:{'|'.join(TITLES.values())})\b\.? ){{1,3}}"
 GIVEN = {
     "m": ("Adam Bruno Daniel Emil Felix Hugo Lucas Martin Oscar Paul Simon Victor", "Антон Борис Виктор Денис Иван Максим Олег Павел"),
     "f": ("Alice Clara Diana Elena Emma Julia Laura Maria Nina Olivia Sofia Vera", "Алина Вера Дарья Елена Ирина Мария Ольга София"),
@@ -28,7 +32,8 @@ GIVEN = {
 SYLLABLES = ("ba do fe gi ka lo mu ne pi ra so tu va we yo zi", "ба до фе ги ка ло му не пи ра со ту ва ве лю зи")
 
 #: What stands before a credential.
-CREDENTIAL = r"(?i:password|passwd|secret|token|api_?key)"
+CREDENTIAL = r"(?i:password|passwd|pwd|secret|token|api_?key)"
+BEARER = "(?i:bearer) "
 LABEL = rf"{CREDENTIAL}[\"']?\s?[=:]\s?[\"']?"
 #: National telephone numbers: three, three and four digits; an area code with a zero
 #: and groups after it; five pairs, unless they belong to a longer list.
@@ -38,14 +43,17 @@ NATIONAL = (
     r"(?:\(0[1-9]\d{0,3}\) ?|0[1-9]\d{1,3}[ /.-])(?:\d\d(?:[ .-]\d\d){2,3}|\d{3}[ .-]\d{2,3}[ .-]\d\d|\d{3,4}[ .-]\d{3,4}|\d{5,8})",
     r"0[1-9][ /-](?:\d{3}[ .-]\d{2,3}[ .-]\d\d|\d{4}[ .-]\d{4}|\d{6,8})",
 )
+#: Repeated groups have a limit: Java's regular expressions take stack for each round.
 PATTERNS = {
-    "email": r"[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]++\.)+[A-Za-z]{2,}",
-    "secret": rf"AKIA[0-9A-Z]{{16}}\b|{LABEL}[^\s\"'=]{{8,}}",
+    "email": r"(?<!_)[\p{L}0-9._%+-]{1,64}+@(?:[\p{L}0-9-]{1,63}+\.){1,20}[A-Za-z]{2,63}",
+    "secret": rf"AKIA[0-9A-Z]{{16}}\b|{LABEL}[^\s\"'=]{{8,}}|{BEARER}(?=[A-Za-z._~+/-]*+\d)[A-Za-z0-9._~+/-]{{16,}}+=*",
+    "account": r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
+    "ip6": r"(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}\b|(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6}\b",
     "phone": r"(?:\+\d{1,3}[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]\d{4}(?!\d)"
              r"|\+\d{1,3}(?:[ .-]?\(?\d{1,4}\)?)(?:[ .-]?\d{2,4}){2,4}(?!\d|\.\d)"
-             rf"|(?:{'|'.join(NATIONAL)})(?![/.-]?\d)",
-    "ip": rf"{_OCTET}(?:\.{_OCTET}){{3}}(?!\d|\.\d)",
-    "name": rf"(?:{'|'.join(TITLES.values())})\b\.? {_NAME}(?: {_NAME})?",
+             rf"|(?:{'|'.join(NATIONAL)})(?![/.-]?\d)|\d{{3}}-\d\d-\d{{4}}(?![/.-]?\d)",
+    "ip": rf"(?<!(?i:version|release|build) ){_OCTET}(?:\.{_OCTET}){{3}}(?!\d|\.\d)",
+    "name": rf"{_TITLE}(?:\p{{Lu}}\. ?){{0,3}}{_PARTICLES}{_NAME}(?: {_PARTICLES}{_NAME}){{0,2}}",
 }
 #: Nothing starts inside a word or number.
 START = r"(?<![A-Za-z0-9.+%-])"
@@ -75,13 +83,24 @@ def _luhn(digits: Column) -> Column:
     )
 
 
+def _any_of(before: str, found: Column, after: str) -> Column:
+    """A pattern for any of the texts in a list, or null without one."""
+    return let(found, lambda f: F.when(F.size(f) > 0, F.concat(F.lit(f"{before}(?:"), F.array_join(f, "|"), F.lit(f"){after}"))))
+
+
 def _pattern(text: Column) -> Column:
-    """What finds the personal data of a text: ANY, after the text's own card numbers."""
+    """What finds the personal data of a text: ANY, after the text's own card numbers and
+    the surnames that have a title somewhere in it."""
     digits = F.flatten(F.array(*(F.regexp_extract_all(text, F.lit(f"{CARD_START}(?=({card}))"), F.lit(1)) for card in CARDS)))
     cards = F.filter(F.array_distinct(digits), lambda c: _luhn(_digits(c)) % 10 == 0)
-    own = F.transform(cards, lambda c: F.concat(F.lit(CARD_START), c, F.lit(r"(?!\d)")))
-    first = rf"{START}(?:{PATTERNS['email']})"  # an address can begin with digits
-    return F.when(text.rlike(r"\d(?:[ -]?\d){12}"), F.concat_ws("|", F.lit(first), own, F.lit(ANY))).otherwise(ANY)
+    named = F.regexp_extract_all(text, F.lit(f"{START}{PATTERNS['name']}"), F.lit(0))
+    surnames = F.array_distinct(F.transform(named, lambda n: F.regexp_extract(n, f"{_NAME}$", 0)))
+    first = rf"{START}(?:{PATTERNS['email']}|{PATTERNS['name']})"  # an address can begin with digits or a surname
+    listed = F.concat_ws(
+        "|", F.lit(first),
+        F.when(text.rlike(r"\d(?:[ -]?\d){12}"), _any_of(rf"{CARD_START}(?=\d)", cards, r"(?!\d)")),
+        F.when(text.rlike(_TITLE), _any_of(r"(?<![\p{L}'’-])(?=\p{Lu})", surnames, r"(?![\p{L}'’-])")), F.lit(ANY))
+    return F.when(text.rlike(rf"\d(?:[ -]?\d){{12}}|{_TITLE}"), listed).otherwise(ANY)
 
 
 def _kind(found: Column) -> Column:
@@ -90,8 +109,11 @@ def _kind(found: Column) -> Column:
         F.when(found.rlike(f"^(?:{PATTERNS['name']})$"), "name")
         .when(found.rlike(f"^(?:{PATTERNS['email']})$"), "email")
         .when(found.rlike(rf"^{_OCTET}(\.{_OCTET}){{3}}$"), "ip")
-        .when(found.rlike(r"^\d(?:[ -]?\d){12,}$"), "card")
+        .when(found.rlike(r"^[0-9A-Fa-f]{1,4}:[0-9A-Fa-f:]+$"), "ip6")
+        .when(found.rlike(r"^\d[\d -]{12,}$"), "card")
         .when(found.rlike(r"^[+(\d][\d ()/.-]+$"), "phone")
+        .when(found.rlike(r"^[A-Z]{2}\d\d[A-Z0-9 ]{8,}$"), "account")
+        .when(found.rlike(rf"^(?!AKIA){_NAME}$"), "surname")
         .otherwise("secret")
     )
 
@@ -103,16 +125,17 @@ def _items(text: Column, pattern: Column) -> Column:
     part = lambda found, kind, entity: F.struct(found.alias("found"), kind.alias("kind"), entity.alias("entity"))
 
     def name(found: Column, title: Column) -> Column:
-        gender = F.when(title.rlike(f"^(?:{TITLES['f']})\\b"), "f").otherwise("m")
-        words = F.split(F.substring(found, F.length(title) + 1, F.length(found)), " ")
+        gender = F.when(title.rlike(rf"\b(?:{TITLES['f']})\b"), "f").when(title.rlike(rf"\b(?:{TITLES['m']})\b"), "m").otherwise("n")
+        spaced = F.regexp_replace(F.substring(found, F.length(title) + 1, F.length(found)), r"\.(?=\p{L})", ". ")
+        words = F.filter(F.split(spaced, " "), lambda w: w.rlike(r"^\p{Lu}"))
         person = part(F.when(F.size(words) > 1, words[0]), F.lit("given"), F.concat_ws(" ", gender, words))
         surname = F.element_at(words, -1)
         return F.filter(F.array(person, part(surname, F.lit("surname"), surname)), lambda p: p["found"].isNotNull())
 
     def item(found: Column, kind: Column) -> Column:
-        plain = F.when(kind.isin("phone", "card"), _digits(found)).when(kind == "email", F.lower(found)).when(
-            kind == "secret", F.regexp_replace(found, f"^{LABEL}", "")).otherwise(found)
-        title = F.when(kind == "name", F.regexp_extract(found, rf"^(?:{'|'.join(TITLES.values())})\b\.? ", 0)).otherwise("")
+        plain = F.when(kind.isin("phone", "card"), _digits(found)).when(kind.isin("email", "ip6"), F.lower(found)).when(
+            kind == "secret", F.regexp_replace(found, f"^(?:{LABEL}|{BEARER})", "")).when(kind == "account", F.replace(found, F.lit(" "), F.lit(""))).otherwise(found)
+        title = F.when(kind == "name", F.regexp_extract(found, f"^{_TITLE}", 0)).otherwise("")
         return F.struct(title.alias("title"), F.when(kind == "name", name(found, title)).otherwise(F.array(part(found, kind, plain))).alias("parts"))
 
     return F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), lambda f: let(_kind(f), lambda k: item(f, k)))
@@ -132,6 +155,15 @@ def _laid_out(found: Column, digits: Column) -> Column:
     ), "")
 
 
+def _recoded(found: Column, h: Column, kept: int, letters: str) -> Column:
+    """New digits and letters where the old ones stand, after the first `kept`. `letters`
+    are those that the ten digits of a hash become."""
+    drawn = lambda i: F.substring(h, i % 64 + 1, F.lit(1))
+    return F.array_join(F.transform(F.split(found, ""), lambda c, i: F.when((i < kept) | ~c.rlike("[A-Za-z0-9]"), c)
+                                    .when(c.rlike("[0-9]"), F.translate(drawn(i), "abcdef", "012345"))
+                                    .when(c.rlike("[A-Z]"), F.upper(F.translate(drawn(i), "0123456789", letters))).otherwise(F.translate(drawn(i), "0123456789", letters))), "")
+
+
 def _spelled(h: Column, at: int, length: int, cyrillic: Column) -> Column:
     """A name made of the hexadecimal digits of a hash."""
     spell = lambda listed: F.initcap(F.array_join(F.transform(F.split(F.substring(h, at, length), ""), lambda c: F.element_at(
@@ -163,15 +195,17 @@ def surrogate(item: Column, secret: str, attempt: Column) -> Column:
         card = F.concat(body, check.cast("string"))
         code = F.when(entity.startswith("AKIA"), F.concat(F.lit("AKIA"), F.upper(letters), F.lit("XX"))).otherwise(F.substring(F.concat(h, h), F.lit(1), F.length(entity)))
         cyrillic = found.rlike(r"\p{IsCyrillic}")
-        given = _given(h, entity.startswith("f"), cyrillic)
+        given = _given(h, entity.startswith("f") | entity.startswith("n") & F.substring(h, 64, 1).rlike("[0-7]"), cyrillic)
         return (
             F.when(kind == "email", F.concat(letters, F.lit("@example.org")))
             .when(kind == "phone", _laid_out(found, phone))
             .when(kind == "card", _laid_out(found, card))
             .when(kind == "ip", F.concat_ws(".", octet(1, 1, 223), octet(7, 0, 256), octet(13, 0, 256), octet(19, 1, 254)))
+            .when(kind == "ip6", _recoded(found, h, 0, "abcdefabcd"))
+            .when(kind == "account", _recoded(found, h, 2, "ghijklmnop"))
             .when(kind == "surname", _spelled(h, 1, 7, cyrillic))
             .when(kind == "given", F.when(attempt > 0, F.concat_ws("-", given, _spelled(h, 9, 5, cyrillic))).otherwise(given))
-            .otherwise(F.concat(F.regexp_extract(found, f"^{LABEL}", 0), code))
+            .otherwise(F.concat(F.regexp_extract(found, f"^(?:{LABEL}|{BEARER})", 0), code))
         )
 
     return let(F.sha2(F.concat(salt, kind, F.lit("|"), entity), 256), written)
