@@ -2,8 +2,8 @@
 
 The captured frames and responses are cut by arrival time into parts that
 reach the watch one file per micro-batch. The watch is stopped after two
-parts, restarted on the same checkpoint, and then fed the remaining parts and
-a late replay of the first part. The tables it maintains must equal the batch
+parts, restarted on the same checkpoint, and then fed the remaining parts, of which one
+is older than what came before, and a late replay of the first part. The tables it maintains must equal the batch
 operators run once over the whole input.
 """
 
@@ -53,7 +53,7 @@ def test_restarted_stream_equals_batch(spark, sf0001):
 
     work = new_work_dir(spark, "test-stream")
     inputs = os.path.join(work, "input")
-    for k in range(2):
+    for k in (0, 2):
         _write_part(part(frames, k), os.path.join(inputs, "frames", f"p{k}"))
         _write_part(part(answers, k), os.path.join(inputs, "responses", f"p{k}"))
 
@@ -67,7 +67,7 @@ def test_restarted_stream_equals_batch(spark, sf0001):
 
     first = run()
     stored_after_first = first.events.read().count()
-    for k in range(2, PARTS):
+    for k in (1, 3):  # the second part comes late
         _write_part(part(frames, k), os.path.join(inputs, "frames", f"p{k}"))
         _write_part(part(answers, k), os.path.join(inputs, "responses", f"p{k}"))
     # A late replay of the first part: every envelope in it is already stored.
