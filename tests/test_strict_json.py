@@ -13,6 +13,8 @@ LINES = [
     ('{"a":1} trailing', None),
     ('{"a":1},{"b":2}', None),
     ('{"a":1},0]', None),
+    ('{"a":1},11]', None),
+    ('{"a":1,"a":2}', '{"a":2}'),
     ('{"a":1}]', None),
     ('{"a":', None),
     ("", None),
