@@ -6,6 +6,8 @@ scheduled on its own; the operators it composes live in ``sources`` and
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthlog.operators import activity, alerts, dedupe, flatten, health, payload, reconcile, reports, requests, runs, state
@@ -17,6 +19,7 @@ from hearthlog.tables import (
     ARCHIVE_LINES,
     EVENT_STORE,
     STREAM_FRAMES,
+    new_work_dir,
     read_table,
 )
 
@@ -218,7 +221,14 @@ def throttle_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def follow_up_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    return requests.follow_up_plan(_events(spark, data_dir), _registry(spark, data_dir), _support(spark, data_dir))
+    """Writes the request plan, and beside it the triggers of appliances that no feed has
+    registered; returns the plan."""
+    work, registry = new_work_dir(spark, "follow-up-plan"), _registry(spark, data_dir)
+    plan = requests.follow_up_plan(_events(spark, data_dir), registry, _support(spark, data_dir))
+    plan.write.parquet(os.path.join(work, "plan"))
+    unknown = requests.unregistered_triggers(requests.derive_triggers(_events(spark, data_dir)), registry)
+    unknown.write.parquet(os.path.join(work, "unregistered"))
+    return spark.read.parquet(os.path.join(work, "plan"))
 
 
 def unregistered_appliances(spark: SparkSession, data_dir: str) -> DataFrame:
