@@ -115,6 +115,38 @@ def feed_uptime(frames: DataFrame, profile: Profile = DEFAULT_PROFILE, chunked:
     )
 
 
+def session_certainty(sessions: DataFrame, frames: DataFrame, registry: DataFrame, profile: Profile = DEFAULT_PROFILE, chunked: bool = True) -> DataFrame:
+    """How far the start and end of each session can be trusted, for every feed that has
+    its appliance: the silent seconds within it, and the silence before its start and
+    after its end, in which the run may really have begun or ended.
+
+    A slack of at most the silence timeout is 0, and one without a feed row on its side is
+    NULL. A session whose appliance has no feed keeps one row without measures. Sessions
+    meet silences by feed and UTC day, both split at midnight.
+    """
+    day, slack = lambda at: F.floor(at / MICROS_PER_DAY), int(profile.feed_silence_s * 1_000_000)
+    days = lambda begin, end: F.sequence(day(F.col(begin)), day(F.col(end)))
+    silences = feed_stretches(frames, profile, chunked).where("silent").select("feed_id", "begin", "end", F.explode(days("begin", "end")).alias("day"))
+    at = epoch_to_micros(F.col("received_at"))
+    bounds = frames.groupBy("feed_id").agg(F.min(at).alias("opened"), F.max(at).alias("closed"))
+    rows = sessions.select("appliance_id", "session_id", "trigger_time", "end_time", F.unix_micros("trigger_time").alias("since"), F.unix_micros("end_time").alias("until"))
+    rows = rows.join(registry.select("appliance_id", "feed_id").distinct(), "appliance_id", "left").join(bounds, "feed_id", "left")
+    met = rows.select("*", F.explode(days("since", "until")).alias("day")).join(silences, ["feed_id", "day"], "left")
+    within = F.least("end", "until", (F.col("day") + 1) * MICROS_PER_DAY) - F.greatest("begin", "since", F.col("day") * MICROS_PER_DAY)
+    before = F.when((F.col("begin") < F.col("since")) & (F.col("since") <= F.col("end")), F.col("since") - F.col("begin"))
+    after = F.when((F.col("begin") <= F.col("until")) & (F.col("until") < F.col("end")), F.col("end") - F.col("until"))
+    sums = met.groupBy("appliance_id", "session_id", "feed_id", "trigger_time", "end_time", "since", "until", "opened", "closed").agg(
+        F.sum(F.when(F.col("begin").isNotNull(), F.greatest(within, F.lit(0)))).alias("silent"), F.max(before).alias("before"), F.max(after).alias("after"))
+    # Outside the feed's own time the nearest row is its last or first one.
+    before = F.when(F.col("since") > F.col("closed"), F.col("since") - F.col("closed")).when(F.col("since") > F.col("opened"), F.coalesce("before", F.lit(0)))
+    after = F.when(F.col("until") < F.col("opened"), F.col("opened") - F.col("until")).when(F.col("until") < F.col("closed"), F.coalesce("after", F.lit(0)))
+    seconds = lambda us: F.when(us > slack, us / 1e6).when(us.isNotNull(), 0.0)
+    return sums.select(
+        "appliance_id", "session_id", "feed_id", "trigger_time", "end_time",
+        F.when(F.col("feed_id").isNotNull(), F.coalesce("silent", F.lit(0)) / 1e6).alias("silent_seconds"),
+        seconds(before).alias("start_slack"), seconds(after).alias("end_slack"))
+
+
 def gaps_with_counts(gaps: DataFrame) -> DataFrame:
     per_feed = gaps.groupBy("feed_id").agg(F.count(F.lit(1)).alias("n_gaps_in_feed"))
     return gaps.join(per_feed, "feed_id")

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthlog.operators import health, requests
+from hearthlog.operators import activity, health, requests
 from hearthlog.plans import store
 from hearthlog.sources import listings, responses
 from hearthlog.streaming.watch import Watch, read_frames_stream, read_responses_stream
@@ -18,6 +18,7 @@ from hearthlog.tables import (
     EVENT_STORE,
     STREAM_FRAMES,
     new_work_dir,
+    pinned,
     read_table,
     table_path,
 )
@@ -98,3 +99,10 @@ def stream_finished_runs(spark: SparkSession, data_dir: str, folder: str | None
 def stream_running_programs(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Which programs are running now, since when, and until when."""
     return _watch(spark, data_dir, ("running",), folder=folder).snapshot("running").read()
+
+
+def session_certainty(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """How far the times of each live session can be trusted, given its feed's silences."""
+    sessions = pinned(activity.session_summary(_watch(spark, data_dir, ("events",), folder=folder).events.read()))
+    registry = listings.appliance_registry(read_table(spark, data_dir, APPLIANCE_LISTINGS))
+    return health.session_certainty(sessions, read_table(spark, data_dir, STREAM_FRAMES), registry)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hearthlog import jobs
 from hearthlog.operators import activity, alerts, reconcile, requests, runs
-from hearthlog.operators.health import feed_uptime
+from hearthlog.operators.health import feed_uptime, session_certainty
 from hearthlog.profile import REQUEST_KINDS, Profile
 from hearthlog.sources import listings, responses
 from hearthlog.tables import pinned, read_table
@@ -161,6 +161,34 @@ def test_uptime_of_feeds(spark, request, folder):
     assert all(r.uptime == (None if not sum(expected[key][:2]) else pytest.approx(expected[key][0] / sum(expected[key][:2]))) for key, r in got.items())
 
 
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_certainty_of_sessions(spark, request, folder):
+    folder = request.getfixturevalue(folder)
+    frames, registry = read_table(spark, folder, "stream_frames"), listings.appliance_registry(read_table(spark, folder, "appliance_listings"))
+    times, feeds = defaultdict(list), defaultdict(set)
+    for r in frames.collect():
+        times[r.feed_id].append(plain.micros(r.received_at))
+    for r in registry.collect():
+        feeds[r.appliance_id].add(r.feed_id)
+    # Made-up sessions: at and around the rows of a feed, over days, before, after and without it.
+    appliance, feed = next((a, f) for a in sorted(feeds) for f in feeds[a] if len(times[f]) > 50)
+    rows = sorted(times[feed])
+    edges = [rows[0] - DAY, rows[0] - 5, rows[0], rows[-1], rows[-1] + 120 * 10**6, rows[-1] + DAY]
+    edges += [t + d for a, b in zip(rows, rows[1:]) if b - a > 120 * 10**6 for t in (a, b) for d in (-1, 0, 1, 120 * 10**6)][:80]
+    spans = [(appliance, a, b) for i, a in enumerate(edges) for b in edges[i % 5 :: 5] if a <= b] + [("nowhere", 5, 9)]
+    schema = "appliance_id string, session_id long, trigger_time timestamp, end_time timestamp"
+    own = spark.createDataFrame([(a, i, EPOCH + dt.timedelta(microseconds=b), EPOCH + dt.timedelta(microseconds=c)) for i, (a, b, c) in enumerate(spans)], schema)
+    expected, slack = {}, lambda us: us / 1e6 if us > 120 * 10**6 else 0.0
+    for i, (name, since, until) in enumerate(spans):
+        for f in feeds.get(name) or [None]:
+            rows = sorted(times.get(f, []))
+            silent = sum(max(0, min(b, until) - max(a, since)) for a, b in zip(rows, rows[1:]) if b - a > 120 * 10**6)
+            before, after = [t for t in rows if t < since], [t for t in rows if t > until]
+            expected[i, f] = (silent / 1e6 if f else None, slack(since - before[-1]) if before else None, slack(after[0] - until) if after else None)
+    got = {(r.session_id, r.feed_id): (r.silent_seconds, r.start_slack, r.end_slack) for r in session_certainty(own, frames, registry, FINE).collect()}
+    assert len(expected) > 100 and got == expected
+
+
 def test_answers_to_planned_requests(spark, sf0001):
     answers = read_table(spark, sf0001, "api_responses")
     registry, support = listings.appliance_registry(read_table(spark, sf0001, "appliance_listings")), responses.program_support(answers)
