@@ -3,14 +3,19 @@
 Names are looked up as phrases. Passages are found by diagonal voting: every run
 of a few words of every document is joined by its hash to its places in the licence
 texts; hits with the same offset between document and licence lie on one diagonal.
-Neighbouring diagonals, which a word added or left out splits, are merged, and a
-passage counts if enough of its span really stands in the licence.
+Neighbouring diagonals, which a word added or left out splits, are merged. A passage
+counts if it meets enough places of the licence, each counted once, and if enough of
+its words stand there in the same order.
 """
 
 from __future__ import annotations
 
+from difflib import SequenceMatcher
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hearthlog.llm.columns import let
 from hearthlog.llm.staging import staged
@@ -97,7 +102,7 @@ def _grams(words: Column) -> Column:
         F.slice(w, 1, F.greatest(F.size(w) - (GRAM - 1), F.lit(0))), lambda x, i: F.xxhash64(x, *(F.get(w, i + k) for k in range(1, GRAM)))))
 
 
-def _numbered(rows: DataFrame, name: str, keys: list[str], begin: str, end: str, gap: int) -> DataFrame:
+def _numbered(rows: DataFrame, name: str, keys: list[str], begin: str, end: str, gap: int | Column) -> DataFrame:
     """Number the groups of rows that lie more than `gap` apart."""
     along = Window.partitionBy(*keys).orderBy(begin, end)
     apart = F.col(begin) > F.max(end).over(along.rowsBetween(Window.unboundedPreceding, -1)) + gap
@@ -105,31 +110,57 @@ def _numbered(rows: DataFrame, name: str, keys: list[str], begin: str, end: str,
     return marked.withColumn(name, F.sum(name).over(along.rowsBetween(Window.unboundedPreceding, 0)))
 
 
+def same_words(span: list[str], licence: list[str]) -> int:
+    """How many words of a span stand in a licence in the same order."""
+    return sum(block.size for block in SequenceMatcher(None, span, licence, autojunk=False).get_matching_blocks())
+
+
+def _compared(texts: dict[str, str]):
+    """A function of columns: the words that a span has in common with a licence."""
+    licences = {label: text.split() for label, text in texts.items()}
+
+    @F.pandas_udf(T.LongType())
+    def compare(spans: pd.Series, labels: pd.Series) -> pd.Series:
+        return pd.Series([same_words(list(span), licences[label]) for span, label in zip(spans, labels)], dtype="int64")
+
+    return compare
+
+
 def passages(docs: DataFrame, texts: dict[str, str] = TEXTS) -> DataFrame:
     """Passages of licence texts in documents (row_key, text): row_key, label,
     first_word, last_word, and cover, the share of the licence that is there."""
     listed = docs.sparkSession.createDataFrame(list(texts.items()), "label string, words string")
-    places = listed.select("label", F.posexplode(_grams(F.split("words", " "))).alias("place", "gram"))
-    sizes = listed.select("label", F.greatest(F.size(F.split("words", " ")) - (GRAM - 1), F.lit(1)).alias("places"))
+    # The places that a passage meets are bits, so that each counts once, however often it is hit.
+    bits = [f"bits{i}" for i in range(max(text.count(" ") for text in texts.values()) // 64 + 1)]
+    places = listed.select("label", F.greatest(F.size(F.split("words", " ")) - (GRAM - 1), F.lit(1)).alias("places"), F.posexplode(_grams(F.split("words", " "))).alias("place", "gram"))
+    places = places.select("*", *(F.expr(f"if(place div 64 = {i}, shiftleft(1L, place % 64), 0L)").alias(name) for i, name in enumerate(bits)))
     hits = docs.select("row_key", F.posexplode(_grams(license_words(F.col("text")))).alias("at", "gram"))
     hits = hits.join(F.broadcast(places), "gram")  # a few rows for each word of `texts`
-    diagonals = hits.groupBy("row_key", "label", (F.col("at") - F.col("place")).alias("diagonal"), F.floor(F.col("at") / GAP).alias("stretch")).agg(
-        F.min("at").alias("low"), F.max("at").alias("high"), F.count_distinct("place").alias("votes"))
+    met = [F.bit_or(name).alias(name) for name in bits]
+    diagonals = hits.groupBy("row_key", "label", "places", (F.col("at") - F.col("place")).alias("diagonal"), F.floor(F.col("at") / GAP).alias("stretch")).agg(
+        F.min("at").alias("low"), F.max("at").alias("high"), *met)
     # First apart by place, then by diagonal, so that a hit on a far diagonal can't split a
-    # passage; then by place again, for what such hits alone held together.
+    # passage; then by place again, for what such hits alone held together. A licence of a
+    # few words may follow itself at once.
     areas = _numbered(diagonals, "area", ["row_key", "label"], "low", "high", GAP)
-    strips = _numbered(areas, "strip", ["row_key", "label", "area"], "diagonal", "diagonal", NEAR)
+    strips = _numbered(areas, "strip", ["row_key", "label", "area"], "diagonal", "diagonal", F.least(F.lit(NEAR), F.col("places") - 1))
     merged = _numbered(strips, "passage", ["row_key", "label", "area", "strip"], "low", "high", GAP)
-    found = merged.groupBy("row_key", "label", "area", "strip", "passage").agg(F.min("low").alias("low"), F.max("high").alias("high"), F.sum("votes").alias("votes"))
-    real = found.join(F.broadcast(sizes), "label").where(
+    found = merged.groupBy("row_key", "label", "places", "area", "strip", "passage").agg(F.min("low").alias("low"), F.max("high").alias("high"), *met)
+    votes = sum((F.bit_count(name) for name in bits), F.lit(0))
+    likely = found.select("row_key", "label", "low", "high", votes.alias("votes"), "places").where(
         (F.col("votes") >= MIN_COVER * (F.col("high") - F.col("low") + 1)) & (F.col("votes") >= F.least(F.lit(MIN_PLACES), F.col("places") / 2)))
+    # Written first: Spark then knows its size, and needn't move the texts if it is small.
+    likely = staged(likely, "likely-passages")
+    length = F.col("high") - F.col("low") + GRAM
+    spans = docs.select("row_key", "text").join(likely, "row_key").select(likely["*"], F.slice(license_words(F.col("text")), F.col("low") + 1, length).alias("span"))
+    real = spans.withColumn("same", _compared(texts)("span", "label")).where(F.col("same") >= MIN_COVER * length)
     # Licences share clauses: inside a longer passage of one, those of others don't count.
     before = Window.partitionBy("row_key").orderBy("low", F.desc("high"), F.desc("votes")).rowsBetween(Window.unboundedPreceding, -1)
     alike = Window.partitionBy("row_key", "low", "high", "votes")
     real = real.withColumn("inside", F.coalesce(F.max("high").over(before) >= F.col("high"), F.lit(False)))
     real = real.withColumn("inside", F.min("inside").over(alike)).where(~F.col("inside"))
     return real.select("row_key", "label", F.col("low").cast("long").alias("first_word"), (F.col("high") + GRAM - 1).cast("long").alias("last_word"),
-                       F.least(F.lit(1.0), F.col("votes") / F.col("places")).alias("cover"))
+                       (F.col("same") / (F.col("places") + GRAM - 1)).alias("cover"))
 
 
 def _named(words: Column, phrase: str) -> Column:
