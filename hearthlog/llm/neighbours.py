@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 #: Vectors that the trees are fitted on, and how many of them a leaf holds.
 SAMPLE, LEAF = 20_000, 64
 TREES = 4
-#: Share of all leaves that a query sees, and how many at least.
-SHARE, MIN_LEAVES = 0.3, 24
+#: Share of all leaves that a query sees, and how many at least. On vectors without
+#: structure less than a sixth finds under nine in ten neighbours; clustered ones need a
+#: twentieth. With four trees a query meets 0.72 times as many vectors as there are.
+SHARE, MIN_LEAVES = 0.18, 24
 #: Vectors and queries that are compared at once; fuller leaves are split.
 BLOCK = 20_000
 

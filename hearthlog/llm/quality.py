@@ -3,7 +3,8 @@
 Two histograms of a document, of its characters by class and of the most common
 words of a language, are compared with what running text has. The measure is the
 Jensen-Shannon distance, which is finite for empty bins. Lists, shouting, mark-up
-remains and strings of symbols are far from every language.
+remains and strings of symbols are far from every language. All languages listed here
+use Latin letters, so a text in another script is judged by its characters alone.
 """
 
 from __future__ import annotations
@@ -19,6 +20,11 @@ COMMON_WORDS = {
     "fr": "de la le et les des en un du une",
     "de": "der die und in den zu von das mit sich",
     "es": "de la que el en y los se del un",
+    "it": "di e il la che in a per un del",
+    "pt": "de a o que e do da em um para",
+    "nl": "de van een het en in is dat op te",
+    "pl": "w i na z się do nie to że jest",
+    "sv": "och i att det som en på är av för",
 }
 #: Share of a language's most common word; the next ones have a half, a third, ...
 FIRST_SHARE = 0.06
@@ -32,6 +38,9 @@ MAX_CLASS_DIVERGENCE, MAX_WORD_DIVERGENCE = 0.035, 0.06
 #: Words that a document needs, and words below which histograms are so rough that
 #: only twice the divergence counts.
 MIN_WORDS, FEW_WORDS = 50, 100
+#: Bytes a character from which a text is in another script than Latin: letters of others
+#: take two bytes or more in UTF-8, and few Latin ones do.
+OTHER_SCRIPT = 1.5
 
 
 def repeated_words(words: Column, size: int = 3) -> Column:
@@ -64,7 +73,7 @@ def divergence(counts: Column, shares: list[float]) -> Column:
 
 
 def word_divergence(words: Column) -> Column:
-    """Least divergence of the common words from those of any language."""
+    """Least divergence of the common words from those of any listed language."""
     every = sorted({w for listed in COMMON_WORDS.values() for w in listed.split()})
     forms = [form + mark for w in every for form in (w, w.capitalize(), w.upper()) for mark in ("", ",", ".")]
     letter = {w: chr(ord("0") + i) for i, w in enumerate(every)}
@@ -76,7 +85,7 @@ def word_divergence(words: Column) -> Column:
 
     def language(text: Column, common: list[str]) -> Column:
         shares = [FIRST_SHARE / rank for rank in range(1, len(common) + 1)]
-        counts = F.array(*((F.octet_length(text) - F.octet_length(F.replace(text, F.lit(letter[w]), F.lit("")))).cast("double") for w in common))
+        counts = F.array(*((F.length(text) - F.length(F.replace(text, F.lit(letter[w]), F.lit("")))).cast("double") for w in common))
         rest = lambda c: F.size(words) - F.aggregate(c, F.lit(0.0), lambda s, x: s + x)
         return let(counts, lambda c: divergence(F.concat(c, F.array(rest(c))), [*shares, 1 - sum(shares)]))
 
@@ -88,8 +97,8 @@ def assess(docs: DataFrame, name: str = "quality") -> DataFrame:
 
     n_words, word_chars, n_symbols, n_dup_lines (lines with a word that equal an
     earlier one), n_repeat_words (words in three-word windows found again),
-    class_divergence, word_divergence, base_failed (under 50 words, or more than
-    half of them repeated) and kept. Null, empty and blank texts have no words and
+    class_divergence, word_divergence (null for a text in another script than Latin),
+    base_failed (under 50 words, or more than half of them repeated) and kept. Null, empty and blank texts have no words and
     aren't kept. The verdict depends on the text alone, so repeated rows agree. A column of that name is replaced.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -103,7 +112,7 @@ def assess(docs: DataFrame, name: str = "quality") -> DataFrame:
         count(SYMBOLS).alias("n_symbols"),
         let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
         repeated_words(words_).alias("n_repeat_words"),
-        word_divergence(words_).alias("word_divergence"),
+        F.when(F.octet_length(text) < OTHER_SCRIPT * F.length(text), word_divergence(words_)).alias("word_divergence"),
         F.length(text).alias("chars"), count(CAPITALS).alias("capitals"), count(MARKS).alias("marks"),
     ))
     q = F.col(name)
@@ -117,7 +126,7 @@ def assess(docs: DataFrame, name: str = "quality") -> DataFrame:
         divergence(classes, list(CLASS_SHARES)).alias("class_divergence"), failed.alias("base_failed"),
     ))
     leeway = F.when(q["n_words"] < FEW_WORDS, 2.0).otherwise(1.0)
-    alien = (q["class_divergence"] > MAX_CLASS_DIVERGENCE * leeway) | (q["word_divergence"] > MAX_WORD_DIVERGENCE * leeway)
+    alien = (q["class_divergence"] > MAX_CLASS_DIVERGENCE * leeway) | F.coalesce(q["word_divergence"] > MAX_WORD_DIVERGENCE * leeway, F.lit(False))
     return measured.withColumn(name, q.withField("kept", ~(q["base_failed"] | F.coalesce(alien, F.lit(False)))))
 
 
