@@ -322,6 +322,27 @@ class PartTable(SnapshotTable):
                 self._made.discard(old)
 
 
+HASH_PARTS = 16
+
+
+def hash_part(key: str) -> Column:
+    return F.lpad(F.pmod(F.xxhash64(key), F.lit(HASH_PARTS)).cast("string"), 2, "0")
+
+
+class SessionTable(PartTable):
+    """The stored sessions, in parts by a hash of the appliance."""
+
+    def publish(self, df: DataFrame, version: int | None = None) -> int:
+        """Writes ``df`` as the content of all parts."""
+        return self.update(df, [f"{n:02d}" for n in range(HASH_PARTS)], version)
+
+    def update(self, rows: DataFrame, parts: list[str], version: int | None = None) -> int:
+        if version is None:
+            version = max(self.versions(), default=-1) + 1
+        self.replace(rows.withColumn("part", hash_part("appliance_id")), parts, version)
+        return version
+
+
 SESSION_COLUMNS = ["appliance_id", "session_id", "trigger_time", "start_time", "end_time", "program"]
 
 
@@ -337,18 +358,20 @@ def refresh_sessions(events: DataFrame, sessions: SnapshotTable, profile: Profil
     return sessions.read()
 
 
-def refresh_touched_sessions(events: DataFrame, touched: DataFrame, sessions: SnapshotTable,
+def refresh_touched_sessions(events: DataFrame, touched: DataFrame, sessions: SessionTable,
                              profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """Replaces the sessions of the ``touched`` appliances, recomputed over
-    their whole history, and keeps every other appliance's rows as they were.
+    their whole history. Only the parts that hold them are written again.
 
     Sessions depend on every earlier row of an appliance, so refreshing by
     appliance is exact where refreshing by date would not be.
     """
     ids = touched.select("appliance_id").distinct()
-    recomputed = session_table_rows(events.join(ids, "appliance_id", "left_semi"), profile)
-    kept = sessions.read().join(ids, "appliance_id", "left_anti")
-    sessions.publish(kept.unionByName(recomputed))
+    parts = [r.part for r in ids.select(hash_part("appliance_id").alias("part")).distinct().collect()]
+    if parts:
+        recomputed = session_table_rows(events.join(ids, "appliance_id", "left_semi"), profile)
+        kept = sessions.read_parts(parts).join(ids, "appliance_id", "left_anti")
+        sessions.update(kept.unionByName(recomputed), parts)
     return sessions.read()
 
 

@@ -62,11 +62,6 @@ EVENT_SINKS = {"events", "plan", "alerts", "state", "sessions", "finished", "run
 
 # Tables kept in parts: the plan by day, the others by a hash of their key.
 PART_TABLES = {"plan", "alerts", "state", "silences", "finished", "running"}
-HASH_PARTS = 16
-
-
-def hash_part(key: str) -> Column:
-    return F.lpad(F.pmod(F.xxhash64(key), F.lit(HASH_PARTS)).cast("string"), 2, "0")
 
 
 def day_part(at: Column) -> Column:
@@ -209,7 +204,7 @@ class Watch:
 
     def _replace(self, name: str, recomputed: DataFrame, touched: DataFrame, key: str, batch_id: int) -> None:
         """Replaces the rows of the touched keys, in the parts that hold these keys."""
-        table, part = self.snapshot(name), hash_part(key)
+        table, part = self.snapshot(name), store.hash_part(key)
         parts = [r.part for r in touched.select(part.alias("part")).distinct().collect()]
         previous = table.read_parts(parts, batch_id)
         merged = recomputed if previous is None else previous.join(touched, key, "left_anti").unionByName(recomputed)
@@ -253,7 +248,7 @@ class Watch:
             "appliance_id", "key", "value_json", "timestamp", "event"
         )
         touched = fresh.select("appliance_id").distinct()
-        parts = [r.part for r in touched.select(hash_part("appliance_id").alias("part")).distinct().collect()]
+        parts = [r.part for r in touched.select(store.hash_part("appliance_id").alias("part")).distinct().collect()]
         previous = self.snapshot("state").read_parts(parts, batch_id)
         if previous is not None:
             own = previous.join(touched, "appliance_id", "left_semi").withColumnRenamed("updated_at", "timestamp")

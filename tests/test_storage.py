@@ -103,6 +103,21 @@ def test_incremental_refresh_equals_full_refresh(spark, sf001):
     assert incremental.count() > 0
 
 
+def test_refresh_rewrites_only_the_parts_of_touched_appliances(spark, sf0001):
+    events = read_table(spark, sf0001, EVENT_STORE).where("appliance_id != ''").cache()
+    appliance = events.groupBy("appliance_id").count().orderBy(F.desc("count")).first().appliance_id
+    sessions = store.SessionTable(spark, os.path.join(new_work_dir(spark, "test-sessions"), "sessions"))
+    latest = F.col("appliance_id") == appliance
+    middle = events.where(latest).selectExpr("percentile_approx(timestamp, 0.5)").first()[0]
+    before = store.refresh_sessions(events.where(~latest | (F.col("timestamp") < middle)), sessions).count()
+    after = store.refresh_touched_sessions(events, events.where(latest), sessions)
+    part = events.where(latest).select(store.hash_part("appliance_id")).first()[0]
+    assert {p for p, version in sessions.newest().items() if version == 1} == {part} and len(sessions.newest()) == store.HASH_PARTS
+    rows = lambda df: Counter(map(str, df.select(*store.SESSION_COLUMNS, "session_details").collect()))
+    assert rows(after) == rows(store.session_table_rows(events)) and after.count() > before
+    assert rows(store.refresh_touched_sessions(events, events.limit(0), sessions)) == rows(after) and sessions.current_version() == 1
+
+
 def test_jdbc_export_never_duplicates_keys(spark, sf001):
     work = new_work_dir(spark, "test-jdbc")
     url = f"jdbc:derby:{os.path.join(work, 'db')};create=true"
