@@ -169,7 +169,9 @@ class OrderedScan:
         if ops.following:
             carries.append(F.lead("__sum_following").over(w_chunks).alias("__car_following"))
         carry = summary.select(*self._part(), *carries)
-        joined = with_local.join(carry, self._part(), "left")
+        # A hash join keeps the rows in order, so a chain of rounds sorts them once. Its
+        # hashed side has one row per chunk.
+        joined = with_local.join(carry.hint("shuffle_hash"), self._part(), "left")
 
         outs = []
         for out in list(ops.fill) + list(ops.fill_before):

@@ -100,18 +100,22 @@ def maintenance_forecast(sessions: DataFrame, intervals: DataFrame, profile: Pro
         mean.alias("runs_per_cycle"), since.alias("runs_since"), (mean - since).alias("runs_left"))
 
 
+def _with_sid(rows: DataFrame) -> DataFrame:
+    """Session rows with ``sid``, a session id that is never NULL; only active rows contribute."""
+    return rows.withColumns({"sid": F.coalesce("session_id", F.lit(-1)), "contributes": F.col("is_active") & F.col("contributes")}).drop("session_id")
+
+
 def running_programs(events: DataFrame, profile: Profile = DEFAULT_PROFILE, chunked: bool = True) -> DataFrame:
     """The appliances that run a program by their last row, with its program, start and
     expected end: the last remaining time that the run announced, from then on."""
     data, remaining = F.col("data"), F.from_json("data_json", "map<string,variant>")[profile.remaining_time]
-    rows = pinned(activity.assign_sessions_frame(events, profile, chunked).select(
-        "appliance_id", "timestamp", "event", "is_active",
-        F.coalesce("session_id", F.lit(-1)).alias("sid"),
-        (F.col("is_active") & (F.size(data) > 0)).alias("contributes"),
+    rows = pinned(_with_sid(activity.session_rows(
+        events, profile, chunked,
+        (F.size(data) > 0).alias("contributes"),
         F.substring_index(data[profile.active_program], ".", -1).alias("program"),
         F.when(data[profile.operation_state] == profile.run_state, F.col("timestamp")).alias("run_at"),
         F.when(J.is_number(remaining), remaining.try_cast("double")).alias("remaining"),
-    ))
+    )))
     announced = F.when(F.col("remaining").isNotNull(), F.struct("timestamp", "event", "remaining"))
     sessions = rows.where("contributes").groupBy("appliance_id", "sid").agg(
         F.min("program").alias("program"), F.coalesce(F.min("run_at"), F.min("timestamp")).alias("started_at"), F.max(announced).alias("announced"))
@@ -130,14 +134,13 @@ def session_outcomes(events: DataFrame, profile: Profile = DEFAULT_PROFILE, chun
     inactive row. An abort shows within the session itself.
     """
     data, says = F.col("data"), lambda condition: F.coalesce(condition, F.lit(False))
-    rows = pinned(activity.assign_sessions_frame(events, profile, chunked).select(
-        "appliance_id", "timestamp", "event", "is_active",
-        F.coalesce("session_id", F.lit(-1)).alias("sid"),
-        (F.col("is_active") & (F.size(data) > 0)).alias("contributes"),
+    rows = pinned(_with_sid(activity.session_rows(
+        events, profile, chunked,
+        (F.size(data) > 0).alias("contributes"),
         F.substring_index(data[profile.active_program], ".", -1).alias("program"),
         says(data[profile.operation_state] == profile.operation_state_prefix + "Aborting").alias("aborting"),
         says((F.col("event") == "EVENT") & (data[profile.program_finished] == profile.present_state)).alias("finish"),
-    ))
+    )))
     sessions = rows.where("contributes").groupBy("appliance_id", "sid").agg(
         F.min("timestamp").alias("begin"), F.max("timestamp").alias("end"), F.min("program").alias("program"), F.max("aborting").alias("aborted"))
     size = profile.scan_chunk_s if chunked else None
