@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from hearthlog import jobs
 from hearthlog.functions.time import epoch_to_micros
 from hearthlog.operators import requests
+from hearthlog.plans import ingest
 from hearthlog.profile import REQUEST_TYPES, Profile
 from hearthlog.tables import read_table
 from tests.test_golden import BASE, PROGRESS, WASHER, connected, events
@@ -75,7 +76,7 @@ def test_throttle_matches_sequential_fold(spark, sf001, profile):
 
 def test_follow_up_plan_matches_sequential_fold(spark, sf001):
     ev = read_table(spark, sf001, "event_store")
-    registry = jobs.appliance_registry(spark, sf001)
+    registry = ingest.appliance_registry(spark, sf001)
     support = jobs.program_support(spark, sf001)
     known = {r.appliance_id for r in registry.select("appliance_id").collect()}
     decided = {r.appliance_id: r.us for r in support.where("supported").select(
