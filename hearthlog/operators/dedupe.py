@@ -20,8 +20,12 @@ KEY = ["appliance_id", "event", "timestamp"]
 
 
 def first_arrivals(rows: DataFrame, arrival: list[str], keep: list[str]) -> DataFrame:
-    """One row per key: the ``keep`` columns of the first row in ``arrival`` order."""
-    first = rows.groupBy(*KEY).agg(
+    """One row per key: the ``keep`` columns of the first row in ``arrival`` order.
+
+    Spark sorts the rows of a task, payloads included, to combine them. They are dealt out
+    in even parts first, else a task would hold all that a file split unpacks to.
+    """
+    first = rows.hint("rebalance", *KEY, *arrival).groupBy(*KEY).agg(
         F.min_by(F.struct(*keep), F.struct(*arrival)).alias("_first")
     )
     return first.select(*KEY, *[F.col(f"_first.{c}").alias(c) for c in keep])

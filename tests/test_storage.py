@@ -6,6 +6,7 @@ from __future__ import annotations
 import json
 import os
 from collections import Counter
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -162,3 +163,12 @@ def test_only_touched_days_are_read(spark, sf0001):
     day = row.first().timestamp.date().isoformat()
     assert f"= {day})" in plan.split("PartitionFilters:")[1].split("PushedFilters")[0]
     assert new.count() == 0
+
+
+def test_payloads_are_dealt_out_before_a_task_sorts_them(spark):
+    row = ("a", "EVENT", datetime(2025, 9, 1), {"k": "v"}, '{"k":"v"}')
+    events = spark.createDataFrame([row], store.EVENT_SCHEMA)
+    plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    first = plan(store.first_arrivals(events.withColumn("_arr0", F.lit(1)), 1))
+    dealt = [i for i, line in enumerate(first) if "RebalancePartitions" in line]
+    assert dealt and dealt[0] > next(i for i, line in enumerate(first) if "Aggregate" in line)
