@@ -172,3 +172,4 @@ def test_payloads_are_dealt_out_before_a_task_sorts_them(spark):
     first = plan(store.first_arrivals(events.withColumn("_arr0", F.lit(1)), 1))
     dealt = [i for i, line in enumerate(first) if "RebalancePartitions" in line]
     assert dealt and dealt[0] > next(i for i, line in enumerate(first) if "Aggregate" in line)
+    assert "RebalancePartitions" in plan(store.by_day(events, 0))[0]
