@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from hearthlog.llm.columns import unused
 from hearthlog.llm.components import components
 from hearthlog.llm.staging import staged
-from hearthlog.llm.words import BLANKS, byte_table, mix, shingle_sets
+from hearthlog.llm.words import BLANKS, byte_table, mix, shingle_sets, tidy
 
 #: Of two texts at a similarity of 0.85, one pair in two million shares no band.
 BANDS, ROWS = 25, 5
@@ -43,6 +43,8 @@ SLACK = 5
 
 _SEEDS = np.random.default_rng(7).integers(1, 1 << 63, (2, MINIMA), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _STEP = 4096
+#: Documents whose signatures are made at once.
+_SIGNED = 1000
 
 SIGNATURES = "doc_id long, row_key long, n_shingles long, node long, bands array<long>, bits array<long>"
 
@@ -59,7 +61,7 @@ def minima(shingles: np.ndarray) -> np.ndarray:
 def _signatures(size: int):
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = byte_table(BLANKS)
-        for batch in batches:
+        for batch in (whole[at : at + _SIGNED] for whole in batches for at in range(0, whole.num_rows, _SIGNED)):
             counts, nodes, least = [], [], []
             for shingles in shingle_sets(batch.column("text"), table, size):
                 counts.append(len(shingles))
@@ -89,7 +91,7 @@ def signatures(docs: DataFrame, size: int = 5) -> DataFrame:
     """Set size, class (null without words), band hashes and packed low bits of
     each document. Equal sets have the same class."""
     rows = docs.select("doc_id", F.col("text").cast("string").alias("text"), row_key(docs).alias("row_key"))
-    return rows.mapInArrow(_signatures(size), SIGNATURES)
+    return rows.mapInArrow(tidy(_signatures(size)), SIGNATURES)
 
 
 def row_key(docs: DataFrame) -> Column:
@@ -196,10 +198,10 @@ def compare_differences(apart: DataFrame, texts: DataFrame, size: int, percent:
     whole, rest = 100 + percent, 100 - percent
     own = texts.join(apart, "node")
     members = apart.groupBy("group").agg(F.count("*").alias("members"))
-    held = own.select("group", "text").mapInArrow(_shingles(size), "group long, shingle long").groupBy("group", "shingle").agg(F.count("*").alias("n"))
+    held = own.select("group", "text").mapInArrow(tidy(_shingles(size)), "group long, shingle long").groupBy("group", "shingle").agg(F.count("*").alias("n"))
     core = staged(held.join(members, "group").where("2 * n > members").groupBy("group").agg(F.collect_list("shingle").alias("core")), "cores")
     differing = own.join(core, "group", "left").select("node", "root", "group", "size", "text", "core").mapInArrow(
-        _differences(size), "node long, root long, group long, size long, differences array<long>")
+        tidy(_differences(size)), "node long, root long, group long, size long, differences array<long>")
     over = F.size("differences") * whole - F.col("size") * rest
     differing = staged(differing.withColumn("over", over), "differences")
 
@@ -230,7 +232,7 @@ def _links(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataF
     """The pairs of classes (a, b) that the full sets confirm."""
     side = lambda name: texts.select(F.col("node").alias(name), F.col("text").alias(f"{name}_text"))
     both = side("a").join(_small(pairs), "a").join(side("b"), "b").select("a", "b", "a_text", "b_text")
-    return both.mapInArrow(_confirm(size, percent), "a long, b long")
+    return both.mapInArrow(tidy(_confirm(size, percent)), "a long, b long")
 
 
 def _likely(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:

@@ -6,14 +6,14 @@ hash every word of many texts at once, without a Python string for any of them.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
 BLANKS = b"\x20\x09\x0a\x0b\x0c\x0d"
 #: Bytes of text hashed at once; a longer text is hashed by itself.
-STEP_BYTES = 1 << 21
+STEP_BYTES = 1 << 18
 
 _RANDOM = np.random.default_rng(20250901)
 _BYTE = _RANDOM.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -21,6 +21,17 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _PLACE = _RANDOM.integers(1, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def tidy(work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
+    """`work`, a function for mapInArrow, that gives Arrow's free memory back when its task
+    ends. The Python worker lives on beside the steps that follow."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+
+    return run
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values so that every bit depends on every other (the
     finalizer of splitmix64)."""
@@ -39,21 +50,31 @@ def byte_table(separators: bytes, fold: bool = True) -> np.ndarray:
     return table
 
 
-def text_blocks(texts: pa.Array, step: int = STEP_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Runs of texts as (first row, bytes, byte bounds of each text). A null
+def text_runs(texts: pa.Array, step: int = STEP_BYTES) -> Iterator[tuple[int, pa.Array]]:
+    """Runs of texts of about `step` bytes, each with the row of its first. A null
     counts as an empty text."""
     texts = texts.cast(pa.large_string()).fill_null("")
     if not len(texts):
         return
-    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
+    offsets = _offsets(texts)
     first = 0
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + step, "right")) - 1)
-        yield first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
+        yield first, texts[first:last]
         first = last
 
 
+def _offsets(texts: pa.Array) -> np.ndarray:
+    return np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+
+
+def text_blocks(texts: pa.Array, step: int = STEP_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Runs of texts as (first row, bytes, byte bounds of each text)."""
+    for first, part in text_runs(texts, step):
+        offsets = _offsets(part)
+        yield first, np.frombuffer(part.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
 def word_hashes(data: np.ndarray, bounds: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word in order, and the word bounds of each text. Words are
     runs of bytes that the table doesn't make separators."""
