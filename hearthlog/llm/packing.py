@@ -17,15 +17,21 @@ from array import array
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthlog.llm.words import text_runs, tidy
+
 #: Windows that are filled together.
 POOL_WINDOWS = 48
-#: Distinct words whose ids a Python worker keeps, and the longest such word.
-KNOWN_WORDS, WORD_CHARS = 400_000, 40
+#: Distinct words and stems whose ids a Python worker keeps, and the longest such word.
+KNOWN_WORDS, KNOWN_STEMS, WORD_CHARS = 400_000, 100_000, 40
+#: Bytes of text whose words are looked up together.
+ENCODED_BYTES = 1 << 22
 #: Letters whose lower case is one letter, then marks other than an apostrophe.
 PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 
@@ -37,9 +43,10 @@ class Encoder:
 
     The tokenizer must fold case, split at blanks and between letters and marks,
     and keep nothing of the blanks, as one does that has word ends. A word then
-    always has the same ids. Frequent words are looked up; a new one that is only
-    Latin letters, with or without marks after them, goes straight to the
-    tokenizer's model, any other through the whole tokenizer.
+    always has the same ids, so Arrow finds the distinct words of many texts, and
+    only those not seen before are tokenized. One that is only Latin letters, with or
+    without marks after them, goes straight to the tokenizer's model, any other
+    through the whole tokenizer.
     """
 
     def __init__(self, tokenizer: str):
@@ -50,32 +57,47 @@ class Encoder:
         spell = self.tokenizer.pre_tokenizer.pre_tokenize_str
         #: How the model spells each character; some write bytes as letters.
         self.spelling = {ord(c): spell(c)[0][0] for c in map(chr, range(33, 256)) if PLAIN_WORD.fullmatch(f"a{c}")}
-        self.words: dict[str, bytes] = {"": b""}
-        self.stems: dict[str, bytes] = {"": b""}
+        self.stems: dict[str, bytes] = {}
+        self.words, self.ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
     def _stem(self, stem: str) -> bytes:
         ids = self.stems.get(stem)
         if ids is None:
             ids = _as_bytes([token.id for token in self.tokenizer.model.tokenize(stem.translate(self.spelling))])
-            if len(self.stems) < KNOWN_WORDS and len(stem) <= WORD_CHARS:
+            if len(self.stems) >= KNOWN_STEMS:
+                self.stems.clear()
+            if len(stem) <= WORD_CHARS:
                 self.stems[stem] = ids
         return ids
 
     def _word(self, word: str) -> bytes:
         if plain := PLAIN_WORD.fullmatch(word):
-            ids = self._stem(plain[1].lower()) + self._stem(plain[2])
-        else:
-            ids = _as_bytes(self.tokenizer.encode(word, add_special_tokens=False).ids)
-        if len(self.words) < KNOWN_WORDS and len(word) <= WORD_CHARS:
-            self.words[word] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        ids = list(map(self.words.get, words))
-        if None in ids:
-            ids = [self._word(word) if known is None else known for word, known in zip(words, ids)]
-        return b"".join(ids)
+            stem = self._stem(plain[1].lower())
+            return stem + self._stem(plain[2]) if plain[2] else stem
+        return _as_bytes(self.tokenizer.encode(word, add_special_tokens=False).ids)
+
+    def _remember(self, words: pa.Array, ids: pa.Array) -> None:
+        short = pc.less_equal(pc.utf8_length(words), WORD_CHARS)
+        room = KNOWN_WORDS - len(self.words)
+        self.words = pa.concat_arrays([self.words, words.filter(short)[:room]])
+        self.ids = pa.concat_arrays([self.ids, ids.filter(short)[:room]])
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        for _, part in text_runs(texts, ENCODED_BYTES):
+            split = pc.split_pattern(pc.replace_substring(part, "\n", " "), " ")
+            words = split.flatten().dictionary_encode()
+            place = pc.index_in(words.dictionary, self.words)
+            new = words.dictionary.filter(place.is_null())
+            new_ids = pa.array(map(self._word, new.to_pylist()), pa.large_binary())
+            place = place.fill_null(-1).to_numpy().copy()
+            place[place < 0] = np.arange(len(self.words), len(self.words) + len(new))
+            ids = pa.concat_arrays([self.ids, new_ids]).take(pa.array(place[words.indices]))
+            if len(self.words) < KNOWN_WORDS:
+                self._remember(new, new_ids)
+            _, ends, data = ids.buffers()
+            ends = np.frombuffer(ends, np.int64)[split.offsets.to_numpy()].tolist()
+            for begin, end in zip(ends, ends[1:]):
+                yield data[begin:end].to_pybytes()
 
 
 def _as_bytes(ids: list[int]) -> bytes:
@@ -169,8 +191,8 @@ def _pack(tokenizer: str, capacity: int, end_id: int):
 
         for batch in batches:
             kind = batch.column("doc_id").type
-            for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
-                ids = encoder.encode(text.as_py()) + end
+            for doc_id, ids in zip(batch.column("doc_id"), encoder.encode(batch.column("text"))):
+                ids += end
                 size, doc_id = len(ids) // 4, doc_id.as_py()
                 whole = size - size % capacity
                 full += ([Piece(doc_id, at, ids[4 * at : 4 * (at + capacity)], size)] for at in range(0, whole, capacity))
@@ -204,4 +226,4 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id
     """
     kind = dict(docs.dtypes)["doc_id"]
     rows = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    return rows.mapInArrow(_pack(tokenizer, capacity, end_id), PIECES.format(kind))
+    return rows.mapInArrow(tidy(_pack(tokenizer, capacity, end_id)), PIECES.format(kind))
