@@ -10,6 +10,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from hearthlog.functions import scan
 from hearthlog.plans import loads, store
 from hearthlog.sources import archive, feeds
 from hearthlog.tables import ARCHIVE_LINES, EVENT_STORE, new_work_dir, read_table
@@ -173,3 +174,20 @@ def test_payloads_are_dealt_out_before_a_task_sorts_them(spark):
     dealt = [i for i, line in enumerate(first) if "RebalancePartitions" in line]
     assert dealt and dealt[0] > next(i for i, line in enumerate(first) if "Aggregate" in line)
     assert "RebalancePartitions" in plan(store.by_day(events, 0))[0]
+
+
+def test_large_tables_are_dealt_out_by_their_number_of_rows(spark, monkeypatch):
+    # Made-up runs of three appliances: an event a minute, a program change every 20 events, some events twice.
+    start = datetime(2025, 9, 1).timestamp()
+    payload = lambda i: {"BSH.Common.Root.ActiveProgram": f"Dishcare.Program.P{i // 20 % 3}", "step": str(i)}
+    row = lambda a, i: (a, "NOTIFY", datetime.fromtimestamp(start + 60 * i), payload(i), json.dumps(payload(i)))
+    events = spark.createDataFrame([row(a, i) for a in "abc" for i in range(100)], store.EVENT_SCHEMA).localCheckpoint()
+    arrived = events.withColumn("_arr0", F.lit(1)).union(events.withColumn("data_json", F.lit("{}")).withColumn("_arr0", F.lit(2)))
+    bag = lambda df: Counter(map(str, df.collect()))
+    sessions = bag(store.session_table_rows(events))
+    monkeypatch.setattr(scan, "ROWS_PER_PART", 9)
+    parts = scan.parts_for(events)
+    table, first = store.session_table_rows(events), store.first_arrivals(arrived, 1, parts)
+    dealt = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count(f", {parts}\n")
+    assert parts == 34 and dealt(table) >= 8 and dealt(first) == 2
+    assert len(sessions) > 3 and bag(table) == sessions and bag(first) == bag(events)
