@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hearthlog.functions.scan import parts_for
 from hearthlog.functions.time import ts_seconds, utc_day
 from hearthlog.operators import activity, alerts, health, requests, runs, state
 from hearthlog.plans import store
@@ -182,7 +183,7 @@ class Watch:
             return
         table_batch = batch_id + 1
         rows = store.event_rows_from_envelopes(env, feeds.arrival_order(), self.profile)
-        candidates = store.first_arrivals(rows, 4)
+        candidates = store.first_arrivals(rows, 4, parts_for(raw))
         new = self.events.new_rows(candidates, table_batch).checkpoint(eager=True)
         self.events.write_batch(new, table_batch)
         touched = new.select("appliance_id").distinct()
